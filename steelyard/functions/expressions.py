@@ -45,7 +45,7 @@ def money(x: Column | str) -> Column:
 def trimmed_number(x: Column | str) -> Column:
     """Comma-grouped with up to two places and trailing zeros dropped; null is 0."""
     v = F.coalesce(_col(x), F.lit(0))
-    return F.format_number(F.round(v, 2), "#,##0.##")
+    return F.call_function("format_number", F.round(v, 2), F.lit("#,##0.##"))
 
 
 def general_number(x: Column | str) -> Column:
