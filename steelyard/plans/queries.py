@@ -361,3 +361,124 @@ def request_validation(spark, root):
 
 def constraint_violations(spark, root):
     return quality.constraint_violations(_t(spark, root))
+
+
+# ---- change batches -------------------------------------------------------------------
+
+from ..operators import audit as A
+from ..operators import changes as C
+from ..operators import posting as PO
+
+
+def _posted(spark, root):
+    t = _t(spark, root)
+    return PO.post_stock_and_sales(t.api_requests, t.users, t.materials, t.customers, t.projects)
+
+
+def stock_movement_posting(spark, root):
+    stock_out, _, _ = _posted(spark, root)
+    return PO.stock_movement_posting(stock_out)
+
+
+def sales_posting(spark, root):
+    _, sale_out, _ = _posted(spark, root)
+    return PO.sales_posting(sale_out)
+
+
+def resolve_codes(spark, root):
+    t = _t(spark, root)
+    return PO.resolve_codes(t.api_requests, t.customers, t.projects, t.materials)
+
+
+def _material_merge(spark, root):
+    t = _t(spark, root)
+    saves = C.material_saves(t.api_requests, t.users)
+    return saves, *C.merge_materials(t.materials, saves)
+
+
+def _customer_merge(spark, root):
+    t = _t(spark, root)
+    saves = C.customer_saves(t.api_requests, t.users)
+    return saves, *C.merge_customers(t.customers, saves)
+
+
+def _project_merge(spark, root):
+    t = _t(spark, root)
+    saves = C.project_saves(t.api_requests, t.users, t.customers)
+    return saves, *C.merge_projects(t.projects, saves)
+
+
+def material_merge(spark, root):
+    return _material_merge(spark, root)[1]
+
+
+def customer_merge(spark, root):
+    return _customer_merge(spark, root)[1]
+
+
+def project_merge(spark, root):
+    return _project_merge(spark, root)[1]
+
+
+def user_merge(spark, root):
+    t = _t(spark, root)
+    snapshot, _ = C.merge_users(t.users, C.user_requests(t.api_requests, t.users))
+    return snapshot
+
+
+def assign_codes(spark, root):
+    return C.assign_codes(_material_merge(spark, root)[2], _customer_merge(spark, root)[2],
+                          _project_merge(spark, root)[2])
+
+
+def material_delete(spark, root):
+    t = _t(spark, root)
+    return C.delete_materials(t.api_requests, t.users, t.materials, t.stock_movements)[0]
+
+
+def customer_delete(spark, root):
+    t = _t(spark, root)
+    return C.delete_customers(t.api_requests, t.users, t.customers, t.projects, t.transactions)[0]
+
+
+def project_delete(spark, root):
+    t = _t(spark, root)
+    return C.delete_projects(t.api_requests, t.users, t.projects, t.transactions, t.stock_movements)[0]
+
+
+def audit_events(spark, root):
+    """Audit rows of every change job over the request log."""
+    t = _t(spark, root)
+    stock_out, sale_out, _ = _posted(spark, root)
+    parts = []
+    ok_stock = stock_out.where(F.col("outcome") == "accepted")
+    parts.append(A.audit_rows(
+        ok_stock, F.when(F.col("movement_type") == "RECEIPT", F.lit("STOCK_IN")).otherwise(F.lit("STOCK_OUT")),
+        F.format_string("%s %s of material %d (now %s).",
+                        F.when(F.col("movement_type") == "RECEIPT", F.lit("+")).otherwise(F.lit("-")),
+                        F.col("quantity").cast("string"), F.col("material_id"),
+                        F.col("balance_after").cast("string"))))
+    parts.append(A.audit_rows(
+        sale_out.where(F.col("outcome") == "accepted"), F.lit("TRANSACTION_CREATED"),
+        F.format_string("%s x%s for %s.", F.col("material_name"), F.col("quantity").cast("string"),
+                        F.coalesce(F.col("customer_name"), F.lit("walk-in")))))
+    for saves, entity in ((C.material_saves(t.api_requests, t.users), "MATERIAL"),
+                          (C.customer_saves(t.api_requests, t.users), "CUSTOMER"),
+                          (C.project_saves(t.api_requests, t.users, t.customers), "PROJECT")):
+        ok = saves.where("ok")
+        parts.append(A.audit_rows(
+            ok, F.when(F.col("edit_code").isNotNull(), F.lit(f"{entity}_UPDATED")).otherwise(F.lit(f"{entity}_ADDED")),
+            F.when(F.col("edit_code").isNotNull(), F.format_string(f"Edited {entity.lower()} %s.", F.col("edit_code")))
+            .otherwise(F.lit(f"Added {entity.lower()}."))))
+    ureqs = C.user_requests(t.api_requests, t.users)
+    _, applied = C.merge_users(t.users, ureqs)
+    u = applied.join(ureqs.select("request_id", "received_at", "target_id"), "request_id").join(
+        t.api_requests.select("request_id", "username"), "request_id")
+    parts.append(A.audit_rows(u, F.col("action"),
+                              F.format_string("User request %d: %s.", F.col("request_id"), F.col("action"))))
+    for path, action in ((C.MATERIAL_DELETE, "MATERIAL_DELETED"), (C.CUSTOMER_DELETE, "CUSTOMER_DELETED"),
+                         (C.PROJECT_DELETE, "PROJECT_DELETED")):
+        d = C.change_requests(t.api_requests, t.users, path)
+        parts.append(A.audit_rows(d, F.lit(action),
+                                  F.format_string("Delete request for %s.", F.coalesce(R.text("id"), F.lit("?")))))
+    return A.union_all(parts)

@@ -66,3 +66,17 @@ def materialize(df: DataFrame) -> DataFrame:
             sc.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions to executors by value rather than by import.
+
+    Functions run in Python workers (``mapInPandas`` folds, stateful stream
+    handlers) are pickled with their code, so executors need no installed
+    copy of this package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

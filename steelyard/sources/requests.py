@@ -120,7 +120,10 @@ def oversized_fields(requests: DataFrame) -> DataFrame:
     limit = F.lit(DEFAULT_FIELD_LIMIT)
     for k, n in FIELD_LIMITS.items():
         limit = F.when(F.col("key") == k, F.lit(n)).otherwise(limit)
-    leaves = string_leaves(requests)
+    # A string value is never longer than the JSON text holding it, so only
+    # bodies longer than the smallest cap can break one; the walk skips the rest.
+    smallest = min(DEFAULT_FIELD_LIMIT, *FIELD_LIMITS.values())
+    leaves = string_leaves(requests.where(F.length("body") > smallest))
     return (leaves.groupBy("request_id", "key").agg(F.max("length").alias("length"))
             .withColumn("max_length", limit.cast("int"))
             .where(F.col("length") > F.col("max_length"))

@@ -20,6 +20,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="steelyard-tests-")
     session = build_session("local[4]", "steelyard-tests", {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         "steelyard.work.dir": os.path.join(scratch, "work"),
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
