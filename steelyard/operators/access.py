@@ -67,8 +67,29 @@ def access_decisions(requests: DataFrame, users: DataFrame) -> DataFrame:
     return j.select("request_id", "username", "module", decision.alias("decision"))
 
 
+AUTHORISED = "_authorised"
+
+
+def authorise(requests: DataFrame, users: DataFrame, paths: list[str]) -> DataFrame:
+    """POST requests to ``paths`` that access_decisions allows, materialized once.
+
+    The result carries a marker column, so the change jobs handed it skip
+    their own access check; several jobs over one log then share one pass.
+    """
+    from ..session import materialize
+
+    posted = R.posts(requests, *paths)
+    ok = access_decisions(posted, users).where(F.col("decision") == "allowed").select("request_id")
+    return materialize(posted.join(ok, "request_id", "left_semi").withColumn(AUTHORISED, F.lit(True)))
+
+
 def allowed_requests(requests: DataFrame, users: DataFrame, *paths: str) -> DataFrame:
-    """POST requests to ``paths`` that access_decisions allows, with the parsed body in ``_v``."""
+    """POST requests to ``paths`` that access_decisions allows, with the parsed body in ``_v``.
+
+    ``requests`` may already be authorised (see ``authorise``).
+    """
+    if AUTHORISED in requests.columns:
+        return R.parse_body(R.posts(requests, *paths).drop(AUTHORISED))
     posted = R.posts(requests, *paths)
     ok = access_decisions(posted, users).where(F.col("decision") == "allowed").select("request_id")
     return R.parse_body(posted.join(ok, "request_id", "left_semi"))

@@ -370,9 +370,21 @@ from ..operators import changes as C
 from ..operators import posting as PO
 
 
-def _posted(spark, root):
-    t = _t(spark, root)
-    return PO.post_stock_and_sales(t.api_requests, t.users, t.materials, t.customers, t.projects)
+CHANGE_PATHS = [PO.STOCK_IN, PO.STOCK_OUT, PO.SALE, C.MATERIAL_SAVE, C.CUSTOMER_SAVE, C.PROJECT_SAVE,
+                C.USER_SAVE, C.USER_DEACTIVATE, C.MATERIAL_DELETE, C.CUSTOMER_DELETE, C.PROJECT_DELETE]
+
+
+def _changes(t: Tables) -> DataFrame:
+    """The authorised change requests of the log, computed once per Tables."""
+    if "_changes" not in t._cache:
+        from ..operators.access import authorise
+        t._cache["_changes"] = authorise(t.api_requests, t.users, CHANGE_PATHS)
+    return t._cache["_changes"]
+
+
+def _posted(spark, root, t: Tables | None = None):
+    t = t or _t(spark, root)
+    return PO.post_stock_and_sales(_changes(t), t.users, t.materials, t.customers, t.projects)
 
 
 def stock_movement_posting(spark, root):
@@ -392,19 +404,19 @@ def resolve_codes(spark, root):
 
 def _material_merge(spark, root):
     t = _t(spark, root)
-    saves = C.material_saves(t.api_requests, t.users)
+    saves = C.material_saves(_changes(t), t.users)
     return saves, *C.merge_materials(t.materials, saves)
 
 
 def _customer_merge(spark, root):
     t = _t(spark, root)
-    saves = C.customer_saves(t.api_requests, t.users)
+    saves = C.customer_saves(_changes(t), t.users)
     return saves, *C.merge_customers(t.customers, saves)
 
 
 def _project_merge(spark, root):
     t = _t(spark, root)
-    saves = C.project_saves(t.api_requests, t.users, t.customers)
+    saves = C.project_saves(_changes(t), t.users, t.customers)
     return saves, *C.merge_projects(t.projects, saves)
 
 
@@ -422,7 +434,7 @@ def project_merge(spark, root):
 
 def user_merge(spark, root):
     t = _t(spark, root)
-    snapshot, _ = C.merge_users(t.users, C.user_requests(t.api_requests, t.users))
+    snapshot, _ = C.merge_users(t.users, C.user_requests(_changes(t), t.users))
     return snapshot
 
 
@@ -433,23 +445,24 @@ def assign_codes(spark, root):
 
 def material_delete(spark, root):
     t = _t(spark, root)
-    return C.delete_materials(t.api_requests, t.users, t.materials, t.stock_movements)[0]
+    return C.delete_materials(_changes(t), t.users, t.materials, t.stock_movements)[0]
 
 
 def customer_delete(spark, root):
     t = _t(spark, root)
-    return C.delete_customers(t.api_requests, t.users, t.customers, t.projects, t.transactions)[0]
+    return C.delete_customers(_changes(t), t.users, t.customers, t.projects, t.transactions)[0]
 
 
 def project_delete(spark, root):
     t = _t(spark, root)
-    return C.delete_projects(t.api_requests, t.users, t.projects, t.transactions, t.stock_movements)[0]
+    return C.delete_projects(_changes(t), t.users, t.projects, t.transactions, t.stock_movements)[0]
 
 
 def audit_events(spark, root):
     """Audit rows of every change job over the request log."""
     t = _t(spark, root)
-    stock_out, sale_out, _ = _posted(spark, root)
+    reqs = _changes(t)
+    stock_out, sale_out, _ = _posted(spark, root, t)
     parts = []
     ok_stock = stock_out.where(F.col("outcome") == "accepted")
     parts.append(A.audit_rows(
@@ -462,15 +475,15 @@ def audit_events(spark, root):
         sale_out.where(F.col("outcome") == "accepted"), F.lit("TRANSACTION_CREATED"),
         F.format_string("%s x%s for %s.", F.col("material_name"), F.col("quantity").cast("string"),
                         F.coalesce(F.col("customer_name"), F.lit("walk-in")))))
-    for saves, entity in ((C.material_saves(t.api_requests, t.users), "MATERIAL"),
-                          (C.customer_saves(t.api_requests, t.users), "CUSTOMER"),
-                          (C.project_saves(t.api_requests, t.users, t.customers), "PROJECT")):
+    for saves, entity in ((C.material_saves(reqs, t.users), "MATERIAL"),
+                          (C.customer_saves(reqs, t.users), "CUSTOMER"),
+                          (C.project_saves(reqs, t.users, t.customers), "PROJECT")):
         ok = saves.where("ok")
         parts.append(A.audit_rows(
             ok, F.when(F.col("edit_code").isNotNull(), F.lit(f"{entity}_UPDATED")).otherwise(F.lit(f"{entity}_ADDED")),
             F.when(F.col("edit_code").isNotNull(), F.format_string(f"Edited {entity.lower()} %s.", F.col("edit_code")))
             .otherwise(F.lit(f"Added {entity.lower()}."))))
-    ureqs = C.user_requests(t.api_requests, t.users)
+    ureqs = C.user_requests(reqs, t.users)
     _, applied = C.merge_users(t.users, ureqs)
     u = applied.join(ureqs.select("request_id", "received_at", "target_id"), "request_id").join(
         t.api_requests.select("request_id", "username"), "request_id")
@@ -478,7 +491,32 @@ def audit_events(spark, root):
                               F.format_string("User request %d: %s.", F.col("request_id"), F.col("action"))))
     for path, action in ((C.MATERIAL_DELETE, "MATERIAL_DELETED"), (C.CUSTOMER_DELETE, "CUSTOMER_DELETED"),
                          (C.PROJECT_DELETE, "PROJECT_DELETED")):
-        d = C.change_requests(t.api_requests, t.users, path)
+        d = C.change_requests(reqs, t.users, path)
         parts.append(A.audit_rows(d, F.lit(action),
                                   F.format_string("Delete request for %s.", F.coalesce(R.text("id"), F.lit("?")))))
     return A.union_all(parts)
+
+
+# ---- event logs --------------------------------------------------------------------------
+
+from ..streaming import lockouts as LK
+from ..streaming import windows as WN
+
+
+def login_lockouts_batch(spark, root):
+    t = _t(spark, root)
+    return LK.login_lockouts(t.login_attempts, t.users)
+
+
+def rate_limit_breaches_batch(spark, root):
+    return WN.rate_limit_breaches(_t(spark, root).api_requests)
+
+
+def idle_sessions_batch(spark, root):
+    return WN.idle_sessions(_t(spark, root).api_requests)
+
+
+def request_log_batch(spark, root):
+    r = _t(spark, root).api_requests
+    ok = F.when(F.col("body").isNotNull(), R.is_object(F.try_parse_json("body")))
+    return r.select(*r.columns, ok.alias("body_ok"))

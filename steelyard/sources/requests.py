@@ -86,33 +86,53 @@ def in_order(c: str = "received_at"):
     return [F.col(c).asc(), F.col("request_id").asc()]
 
 
-def string_leaves(requests: DataFrame, levels: int = 6) -> DataFrame:
+def _expand(frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(string leaves of this level, children of its objects and lists)."""
+    t = F.schema_of_variant(F.col("v"))
+    strings = frontier.where(t == "STRING").select(
+        "request_id", "key", F.length(F.try_variant_get("v", "$", "string")).alias("length"))
+    objs = frontier.where(F.startswith(t, F.lit("OBJECT<"))).select(
+        "request_id", F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("key", "v"))
+    arrs = frontier.where(F.startswith(t, F.lit("ARRAY<"))).select(
+        "request_id", "key", F.explode(F.try_variant_get("v", "$", "array<variant>")).alias("v"))
+    return strings, objs.unionByName(arrs)
+
+
+def _nested(frontier: DataFrame) -> DataFrame:
+    t = F.schema_of_variant(F.col("v"))
+    return frontier.where(F.startswith(t, F.lit("OBJECT<")) | F.startswith(t, F.lit("ARRAY<")))
+
+
+def string_leaves(requests: DataFrame, max_depth: int = 64) -> DataFrame:
     """Every string value in every parsed body with its nearest enclosing key.
 
     Items of a list inherit the list's key; a top-level string has key ''.
-    Objects and lists are expanded level by level with ``explode`` over the
-    Variant cast to a map or an array, so the walk stays inside Spark. The
-    walk continues in blocks of ``levels`` until no nested value is left.
+    Objects and lists are expanded one level at a time with ``explode`` over
+    the Variant cast to a map or an array, so the walk stays inside Spark.
+    The body and its first level are read lazily; only values nested below
+    that (rare in request bodies) are materialized, level by level, until a
+    level is empty.
     """
-    frontier = (parse_body(requests).where(F.col("_v").isNotNull())
-                .select("request_id", F.lit("").alias("key"), F.col("_v").alias("v")))
-    out = None
-    depth = 0
-    while True:
-        for _ in range(levels):
-            t = F.schema_of_variant(F.col("v"))
-            found = frontier.where(t == "STRING").select(
-                "request_id", "key", F.length(F.try_variant_get("v", "$", "string")).alias("length"))
-            out = found if out is None else out.unionByName(found)
-            objs = frontier.where(F.startswith(t, F.lit("OBJECT<"))).select(
-                "request_id", F.explode(F.try_variant_get("v", "$", "map<string,variant>"))
-                .alias("key", "v"))
-            arrs = frontier.where(F.startswith(t, F.lit("ARRAY<"))).select(
-                "request_id", "key", F.explode(F.try_variant_get("v", "$", "array<variant>")).alias("v"))
-            frontier = objs.unionByName(arrs)
-            depth += 1
-        if frontier.isEmpty():
-            return out
+    from ..session import materialize
+
+    root = (parse_body(requests).where(F.col("_v").isNotNull())
+            .select("request_id", F.lit("").alias("key"), F.col("_v").alias("v")))
+    s0, level1 = _expand(root)
+    s1, _ = _expand(level1)
+    found = [s0, s1]
+    frontier = materialize(_nested(level1))
+    depth = 2
+    while not frontier.isEmpty():
+        if depth >= max_depth:
+            raise ValueError(f"Request bodies nest deeper than {max_depth} levels.")
+        strings, children = _expand(frontier)
+        found.append(strings)
+        frontier = materialize(children)
+        depth += 1
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def oversized_fields(requests: DataFrame) -> DataFrame:

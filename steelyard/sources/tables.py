@@ -50,14 +50,16 @@ def read_raw(spark: SparkSession, root: str, name: str, check: bool = True) -> D
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
     """Read a table with one row per key.
 
-    Tables whose repeated rows are exact copies keep one row per value of
-    their first column; this is a shuffle on that key, which is unique by
-    construction and so spreads evenly however skewed other columns are.
+    Tables whose repeated rows are exact copies sharing the key keep one
+    row per key. Because the copies are whole-row equal, a row-level
+    ``distinct`` gives the same rows as de-duplicating on the key, and plans
+    as a hash aggregate with map-side combining; its shuffle is keyed by the
+    whole row, so it spreads evenly however skewed any one column is.
     """
-    schema, has_copies = RAW_TABLES[name]
+    _, has_copies = RAW_TABLES[name]
     df = read_raw(spark, root, name, check)
     if has_copies:
-        df = df.dropDuplicates([schema.fields[0].name])
+        df = df.distinct()
     return df
 
 
