@@ -43,6 +43,31 @@ def module_of(path: Column) -> Column:
     return out
 
 
+def _decision(long_: Column) -> Column:
+    return (F.when(long_, F.lit("too_long"))
+            .when(F.col("path").isin(*PUBLIC_PATHS), F.lit("public"))
+            .when(F.col("username").isNull(), F.lit("unauthenticated"))
+            .when(F.col("module").isNotNull() & F.col("_granted").isNull(), F.lit("forbidden"))
+            .otherwise(F.lit("allowed")))
+
+
+def _user_grants(users: DataFrame) -> DataFrame:
+    return (users.select("username", "role")
+            .join(F.broadcast(grants(users.sparkSession)), "role", "inner")
+            .select("username", "module", F.lit(True).alias("_granted")))
+
+
+def with_decision(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """Every request column plus ``module`` and ``decision``, computed row by row.
+
+    Field caps use the row-wise test, and users join as a static table, so
+    this works on a stream as well as on a table.
+    """
+    base = requests.withColumn("module", module_of(F.col("path")))
+    j = base.join(_user_grants(users), ["username", "module"], "left")
+    return j.withColumn("decision", _decision(R.has_oversized_field("body"))).drop("_granted")
+
+
 def access_decisions(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Label each request: too_long, public, unauthenticated, forbidden or allowed (first match).
 

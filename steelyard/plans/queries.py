@@ -520,3 +520,46 @@ def request_log_batch(spark, root):
     r = _t(spark, root).api_requests
     ok = F.when(F.col("body").isNotNull(), R.is_object(F.try_parse_json("body")))
     return r.select(*r.columns, ok.alias("body_ok"))
+
+
+# ---- streams over the table files --------------------------------------------------------
+
+from ..streaming import ingest as ING
+from ..streaming import ledger as LED
+
+
+def _files(root: str, name: str) -> str:
+    """Glob of a table's Parquet files (a single file or a folder of parts)."""
+    return f"{root.rstrip('/')}/{name}.parquet*"
+
+
+def _stream_dirs(spark) -> tuple[str, str]:
+    base = work_dir(spark)
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def stock_ledger_stream(spark, root):
+    t = _t(spark, root)
+    sink, ckpt = _stream_dirs(spark)
+    return LED.stock_ledger_stream(spark, _files(root, "api_requests"), t.users, t.materials, sink, ckpt)
+
+
+def login_lockouts(spark, root):
+    t = _t(spark, root)
+    sink, ckpt = _stream_dirs(spark)
+    return LK.stream_lockouts(spark, _files(root, "login_attempts"), t.users, sink, ckpt)
+
+
+def rate_limit_breaches(spark, root):
+    sink, ckpt = _stream_dirs(spark)
+    return WN.stream_rate_limits(spark, _files(root, "api_requests"), sink, ckpt)
+
+
+def idle_sessions(spark, root):
+    sink, ckpt = _stream_dirs(spark)
+    return WN.stream_sessions(spark, _files(root, "api_requests"), sink, ckpt)
+
+
+def request_log_ingest(spark, root):
+    sink, ckpt = _stream_dirs(spark)
+    return ING.ingest_request_log(spark, _files(root, "api_requests"), sink, ckpt)

@@ -149,3 +149,35 @@ def oversized_fields(requests: DataFrame) -> DataFrame:
             .where(F.col("length") > F.col("max_length"))
             .select("request_id", F.col("key").alias("field"),
                     F.col("length").cast("long").alias("length"), "max_length"))
+
+
+def _cap(key: Column) -> Column:
+    out = F.lit(DEFAULT_FIELD_LIMIT)
+    for k, n in FIELD_LIMITS.items():
+        out = F.when(key == k, F.lit(n)).otherwise(out)
+    return out
+
+
+def _too_long(v: Column, key: Column, depth: int) -> Column:
+    t = F.schema_of_variant(v)
+    s = F.length(F.try_variant_get(v, "$", "string")) > _cap(key)
+    if depth == 0:
+        return F.when(t == "STRING", s).otherwise(F.lit(False))
+    in_obj = F.exists(F.map_entries(F.try_variant_get(v, "$", "map<string,variant>")),
+                      lambda e: _too_long(e["value"], e["key"], depth - 1))
+    in_arr = F.exists(F.try_variant_get(v, "$", "array<variant>"), lambda x: _too_long(x, key, depth - 1))
+    return (F.when(t == "STRING", s).when(F.startswith(t, F.lit("OBJECT<")), in_obj)
+            .when(F.startswith(t, F.lit("ARRAY<")), in_arr).otherwise(F.lit(False)))
+
+
+def has_oversized_field(body: Column | str = "body", depth: int = 4) -> Column:
+    """Row-wise: does any string in the parsed body exceed its key's cap?
+
+    The same rule as ``oversized_fields`` as one expression (nested
+    higher-order functions), for plans that cannot aggregate and join back,
+    such as a streaming query. It looks ``depth`` levels below the top.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    smallest = min(DEFAULT_FIELD_LIMIT, *FIELD_LIMITS.values())
+    v = F.try_parse_json(b)
+    return F.coalesce(F.when(F.length(b) > smallest, _too_long(v, F.lit(""), depth)), F.lit(False))

@@ -77,3 +77,58 @@ def idle_sessions(requests: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
         F.min("received_at").alias("session_start"), F.max("received_at").alias("session_end"),
         F.count(F.lit(1)).alias("requests"))
     return s.select("username", "session_start", "session_end", "requests")
+
+
+# ---- streaming forms ------------------------------------------------------------------
+
+def stream_rate_limits(spark, source: str, sink: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+    """Window counts kept up to date by a stream; returns the breaches over all rows.
+
+    The counts are keyed by client, endpoint and window start without an
+    event-time watermark, so a row is counted however late it arrives (the
+    state holds one counter per window seen). Each micro-batch appends the
+    counters it changed, tagged with the batch id; the final table takes
+    each counter's last version.
+    """
+    from .common import run_available, stream_table
+
+    src = stream_table(spark, source, "api_requests", max_files).dropDuplicates(["request_id"])
+    counts = window_counts(src)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(sink)
+
+    run_available(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    versions = spark.read.parquet(sink)
+    latest = versions.groupBy("client_ip", "endpoint", "window", "window_start").agg(
+        F.max_by("requests", "batch_id").alias("requests"))
+    c = with_quota(latest)
+    return c.where(F.col("quota").isNotNull() & (F.col("requests") > F.col("quota"))).select(
+        "client_ip", "endpoint", "window", "window_start", "requests", "quota")
+
+
+def stream_sessions(spark, source: str, sink: str, checkpoint: str, lateness: str | None = None,
+                    gap: str = SESSION_GAP, max_files: int | None = None) -> DataFrame:
+    """Sessions closed by the watermark are appended by a stream; returns all sessions.
+
+    Requests are de-duplicated within the watermark; sessions still open when
+    the input ends are built in batch from each user's requests after the
+    end of their last emitted session.
+    """
+    from .common import LATENESS, run_available, stream_table
+
+    lateness = lateness or LATENESS["api_requests"]
+    src = stream_table(spark, source, "api_requests", max_files)
+    r = (src.where(F.col("username").isNotNull()).withWatermark("received_at", lateness)
+         .dropDuplicatesWithinWatermark(["request_id"]))
+    s = r.groupBy("username", F.session_window("received_at", gap).alias("_w")).agg(
+        F.min("received_at").alias("session_start"), F.max("received_at").alias("session_end"),
+        F.count(F.lit(1)).alias("requests")).drop("_w")
+    run_available(s.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    emitted = spark.read.schema("username string, session_start timestamp, session_end timestamp, "
+                                "requests bigint").parquet(sink).distinct()
+    static = spark.read.schema(src.schema).parquet(source).distinct()
+    last = emitted.groupBy("username").agg(F.max("session_end").alias("_end"))
+    rest = (static.where(F.col("username").isNotNull()).join(last, "username", "left")
+            .where(F.col("_end").isNull() | (F.col("received_at") > F.col("_end"))).drop("_end"))
+    return emitted.unionByName(idle_sessions(rest, gap))
