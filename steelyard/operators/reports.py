@@ -172,7 +172,8 @@ def export_report(report: DataFrame, key: str, fmt: str, out_dir: str, as_of) ->
     path = f"{out_dir.rstrip('/')}/{name}.{fmt}"
     writer = body.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).option("encoding", "UTF-8").csv(path)
+        (writer.option("header", True).option("encoding", "UTF-8")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     elif fmt == "json":
         writer.json(path)
     else:
@@ -188,7 +189,8 @@ def read_export(spark, path: str, fmt: str, spec: ReportSpec) -> DataFrame:
     """Read an exported report back with its headings as string columns."""
     schema = ", ".join(f"`{h}` string" for h in spec.headings)
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
+        return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     if fmt == "json":
         return spark.read.schema(schema).json(path)
     return spark.read.parquet(path)
