@@ -51,15 +51,15 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
     """Read a table with one row per key.
 
     Tables whose repeated rows are exact copies sharing the key keep one
-    row per key. Because the copies are whole-row equal, a row-level
-    ``distinct`` gives the same rows as de-duplicating on the key, and plans
-    as a hash aggregate with map-side combining; its shuffle is keyed by the
-    whole row, so it spreads evenly however skewed any one column is.
+    row per key. De-duplicating on the key (rather than on whole rows) lets
+    Catalyst prune the columns a query does not use before the shuffle, and
+    the shuffle is keyed by a unique id, so it spreads evenly however skewed
+    any other column is.
     """
-    _, has_copies = RAW_TABLES[name]
+    schema, has_copies = RAW_TABLES[name]
     df = read_raw(spark, root, name, check)
     if has_copies:
-        df = df.distinct()
+        df = df.dropDuplicates([schema.fields[0].name])
     return df
 
 
