@@ -459,3 +459,72 @@ def reorder_alert(forecasts: DataFrame, materials: DataFrame, latest: DataFrame)
         F.when(prev == 0, F.lit(0)).otherwise(
             F.bround((F.col("predicted_demand") - prev) / prev * 100, 0)).cast("long").alias("pct"),
         F.greatest(F.bround("_gap", 0), F.lit(0.0)).cast("long").alias("reorder"))
+
+
+# DuckDB statements stating the feature-building results over the raw tables.
+def _with_dataset(body: str) -> str:
+    from .panel import MONTHLY_DEMAND_SQL
+    return f"""
+with panel as ({MONTHLY_DEMAND_SQL}),
+ds as (select p.*, m.material_name, m.unit, m.unit_cost from panel p join materials m using (material_id))
+{body}"""
+
+
+MONTHLY_DATASET_SQL = _with_dataset("""
+select material_id, material_name, unit, unit_cost, period_month, demand_qty, transaction_volume,
+       inventory_balance, inventory_value, active_projects from ds
+""")
+
+LAG_FEATURES_SQL = _with_dataset("""
+, lagged as (
+  select material_id, material_name, period_month, cast(demand_qty as double) as demand_qty,
+         cast(lag(demand_qty, 1) over w as double) as prev_demand,
+         cast(lag(demand_qty, 2) over w as double) as prev_demand_2,
+         cast(lag(transaction_volume, 1) over w as double) as prev_txn_volume,
+         cast(lag(inventory_balance, 1) over w as double) as opening_stock,
+         cast(lag(inventory_value, 1) over w as double) as opening_value,
+         cast(active_projects as double) as active_projects
+  from ds window w as (partition by material_id order by period_month))
+select * from lagged where prev_demand_2 is not null
+""")
+
+CHRONOLOGICAL_SPLIT_SQL = LAG_FEATURES_SQL.replace(
+    "select * from lagged where prev_demand_2 is not null", """
+, f as (select * from lagged where prev_demand_2 is not null),
+months as (select period_month, row_number() over (order by period_month) as rn, count(*) over () as n
+           from (select distinct period_month from f)),
+flags as (select period_month,
+                 case when least(n - 1, greatest(1, cast(round(n * 0.2) as bigint))) = 0 then true
+                      else rn > n - least(n - 1, greatest(1, cast(round(n * 0.2) as bigint))) end as is_test
+          from months)
+select f.material_id, f.period_month, flags.is_test from f join flags using (period_month)
+""")
+
+LATEST_DEMAND_SQL = _with_dataset("""
+select material_name, max(period_month) as latest_month,
+       arg_max(demand_qty, (period_month, material_id)) as demand_qty
+from ds group by material_name
+""")
+
+SCHEDULED_PROJECTS_SQL = """
+with b as (select cast(date_trunc('month', max(movement_date)) as date) as last from stock_movements),
+f as (select cast(last + interval 1 month as date) as fm, last from b),
+c as (select count(*) filter (where p.start_date <= last_day(f.fm) and (p.end_date is null or p.end_date >= f.fm)) as scheduled,
+             count(*) filter (where p.start_date <= last_day(f.last) and (p.end_date is null or p.end_date >= f.last)) as cur
+      from f left join projects p on true)
+select (select fm from f) as forecast_month,
+       cast(case when scheduled = 0 and cur > 0 then cur else scheduled end as bigint) as active_projects,
+       case when scheduled = 0 and cur > 0 then 'carried forward' else 'scheduled' end as source
+from c
+"""
+
+NEXT_MONTH_FEATURES_SQL = _with_dataset(f"""
+, sched as ({SCHEDULED_PROJECTS_SQL}),
+last2 as (select *, lag(demand_qty, 1) over w as d2, lead(period_month, 1) over w as nxt
+          from ds window w as (partition by material_id order by period_month))
+select material_id, material_name, unit, cast(demand_qty as double) as prev_demand,
+       cast(d2 as double) as prev_demand_2, cast(transaction_volume as double) as prev_txn_volume,
+       cast(inventory_balance as double) as opening_stock, cast(inventory_value as double) as opening_value,
+       (select cast(active_projects as double) from sched) as active_projects
+from last2 where nxt is null and d2 is not null
+""")

@@ -210,9 +210,16 @@ select a.project_id, p.project_code, a.material_id, cast(a.issued as decimal(22,
 from a left join projects p using (project_id) left join materials m using (material_id)
 """
 
-TEXT_SEARCH_SQL_TEMPLATE = """
-with l as ({listing})
+TEXT_SEARCH_SQL = f"""
+with l as ({INVENTORY_LIST_SQL})
 select position, material_code, material_name from l
-where '{q}' = '' or contains(lower(concat_ws(' ', material_code, material_name, category, supplier,
-                                              location, unit, status)), lower('{q}'))
+where contains(lower(concat_ws(' ', material_code, material_name, category, supplier,
+                               location, unit, status)), lower(trim('  Angle BAR ')))
+"""
+
+PAGINATE_SQL = f"""
+with l as ({INVENTORY_LIST_SQL})
+select position, material_code,
+       cast(greatest(1, ceil((select count(*) from materials) / 8.0)) as bigint) as pages
+from l where position between 17 and 24
 """

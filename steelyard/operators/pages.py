@@ -182,3 +182,8 @@ select transaction_id, cast(round(sub, 2) as decimal(26,2)) as subtotal,
        cast(round(sub * 1.12, 2) as decimal(26,2)) as total
 from s
 """
+
+COLUMN_FILTER_SQL = f"""
+with a as ({CUSTOMER_ACTIVITY_SQL})
+select position, customer_code, status from a where contains(lower(status), lower('Active'))
+"""

@@ -132,3 +132,39 @@ def stream_sessions(spark, source: str, sink: str, checkpoint: str, lateness: st
     rest = (static.where(F.col("username").isNotNull()).join(last, "username", "left")
             .where(F.col("_end").isNull() | (F.col("received_at") > F.col("_end"))).drop("_end"))
     return emitted.unionByName(idle_sessions(rest, gap))
+
+
+# DuckDB statements stating the batch results over the raw request log.
+RATE_LIMIT_BREACHES_SQL = """
+with r as (select distinct * from api_requests),
+e as (select client_ip, regexp_replace(path, '^/api/reports/[^/]+/', '/api/reports/<key>/') as endpoint,
+             received_at from r),
+c as (select client_ip, endpoint, 'minute' as "window", date_trunc('minute', received_at) as window_start,
+             count(*) as requests from e group by all
+      union all
+      select client_ip, endpoint, 'hour', date_trunc('hour', received_at), count(*) from e group by all),
+q as (select *, case
+        when "window" = 'minute' and endpoint = '/api/login' then 10
+        when "window" = 'hour' and endpoint = '/api/login' then 60
+        when "window" = 'minute' and endpoint = '/api/forecast' then 6
+        when "window" = 'minute' and endpoint = '/api/reports/<key>/data' then 30
+        when "window" = 'minute' and endpoint in ('/api/reports/<key>/pdf', '/api/reports/<key>/excel') then 15
+        when endpoint in ('/api/login', '/api/forecast', '/api/reports/<key>/data',
+                          '/api/reports/<key>/pdf', '/api/reports/<key>/excel') then null
+        when "window" = 'minute' then 200 else 3000 end as quota from c)
+select client_ip, endpoint, "window", window_start, cast(requests as bigint) as requests, cast(quota as int) as quota
+from q where quota is not null and requests > quota
+"""
+
+IDLE_SESSIONS_SQL = """
+with r as (select distinct * from api_requests where username is not null),
+g as (select username, received_at,
+             case when lag(received_at) over w is null
+                    or received_at - lag(received_at) over w > interval 30 minute then 1 else 0 end as new
+      from r window w as (partition by username order by received_at, request_id)),
+s as (select *, sum(new) over (partition by username order by received_at
+                               rows between unbounded preceding and current row) as sid from g)
+select username, min(received_at) as session_start, max(received_at) as session_end,
+       cast(count(*) as bigint) as requests
+from s group by username, sid
+"""

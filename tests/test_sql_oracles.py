@@ -2,7 +2,8 @@
 
 import pytest
 
-from steelyard.operators import activity, commissions, dashboard, inventory, pages, panel
+from steelyard.operators import activity, commissions, dashboard, forecast, inventory, pages, panel
+from steelyard.streaming import windows
 from steelyard.plans import queries as q
 
 from .oracle import assert_same
@@ -34,6 +35,17 @@ CASES = {
     "commissions": (q.commissions, commissions.COMMISSIONS_SQL),
     "monthly_transaction_volume": (q.monthly_transaction_volume, panel.MONTHLY_TRANSACTION_VOLUME_SQL),
     "active_projects_by_month": (q.active_projects_by_month, panel.ACTIVE_PROJECTS_BY_MONTH_SQL),
+    "monthly_dataset": (q.monthly_dataset, forecast.MONTHLY_DATASET_SQL),
+    "lag_features": (q.lag_features, forecast.LAG_FEATURES_SQL),
+    "chronological_split": (q.chronological_split, forecast.CHRONOLOGICAL_SPLIT_SQL),
+    "latest_demand": (q.latest_demand, forecast.LATEST_DEMAND_SQL),
+    "scheduled_projects": (q.scheduled_projects, forecast.SCHEDULED_PROJECTS_SQL),
+    "next_month_features": (q.next_month_features, forecast.NEXT_MONTH_FEATURES_SQL),
+    "text_search": (q.text_search, inventory.TEXT_SEARCH_SQL),
+    "paginate": (q.paginate, inventory.PAGINATE_SQL),
+    "column_filter": (q.column_filter, pages.COLUMN_FILTER_SQL),
+    "rate_limit_breaches": (q.rate_limit_breaches_batch, windows.RATE_LIMIT_BREACHES_SQL),
+    "idle_sessions": (q.idle_sessions_batch, windows.IDLE_SESSIONS_SQL),
 }
 
 
