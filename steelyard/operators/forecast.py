@@ -311,14 +311,17 @@ def run_forecast(materials: DataFrame, movements: DataFrame, transactions: DataF
     """Panel, lags, split, fit and next-month forecasts in one run.
 
     ``panel`` may be a stored panel; by default it is rebuilt from the ledger.
-    The lagged rows are materialized once: the fit reads them twice and the
-    evaluation once more. Fails when fewer than ``min_rows`` lagged rows exist.
+    The panel joined to materials is materialized once (the training rows and
+    the next-month rows both derive from it), and so are the lagged rows,
+    which the fit reads twice and the evaluation once more. Fails when fewer
+    than ``min_rows`` lagged rows exist.
     """
     if panel is None:
         P.require_rows(materials, "materials")
         P.require_rows(movements, "stock movements")
         panel = P.monthly_demand(materials, movements, transactions, projects)
-    dataset = P.monthly_dataset(panel, materials)
+    dataset = materialize(P.monthly_dataset(panel, materials))
+    panel = dataset.select(*panel.columns)
     features = materialize(chronological_split(lag_features(dataset), ratio))
     lagged = features.count()
     if lagged < min_rows:

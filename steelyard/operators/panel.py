@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 
 def _one_month():
@@ -48,7 +50,15 @@ def monthly_movements(movements: DataFrame) -> DataFrame:
 
 
 def month_range(movements: DataFrame):
-    """Scalar-subquery column: struct(lo, hi) of the first and last movement month."""
+    """Scalar-subquery column: struct(lo, hi) of the first and last movement month.
+
+    ``movements`` may also be the monthly aggregate (with ``period_month``),
+    which lets a plan that already aggregates the ledger reuse that
+    aggregate instead of scanning the ledger again.
+    """
+    if "period_month" in movements.columns:
+        return movements.select(F.struct(F.min("period_month").alias("lo"),
+                                         F.max("period_month").alias("hi"))).scalar()
     return movements.select(F.struct(F.trunc(F.min("movement_date"), "MM").alias("lo"),
                                      F.trunc(F.max("movement_date"), "MM").alias("hi"))).scalar()
 
@@ -89,8 +99,10 @@ def running_inventory(materials: DataFrame, movements: DataFrame,
     value = balance x current unit cost, rounded to 2 places. The output
     keeps the month's demand (issued quantity) for the panel.
     """
-    monthly = monthly if monthly is not None else monthly_movements(movements)
-    grid = month_grid(materials, movements, "unit_cost")
+    if monthly is None:
+        # Read twice (the month range and the join), so computed once.
+        monthly = materialize(monthly_movements(movements))
+    grid = month_grid(materials, monthly, "unit_cost")
     cells = grid.join(monthly, ["material_id", "period_month"], "left")
     w = (Window.partitionBy("material_id").orderBy("period_month")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -144,8 +156,11 @@ def monthly_demand(materials: DataFrame, movements: DataFrame, transactions: Dat
     ``movements`` must hold one row per movement_id. Movements of materials
     missing from ``materials`` are ignored (the grid comes from materials).
     """
-    inv = running_inventory(materials, movements)
-    months = panel_months(movements)
+    monthly = materialize(monthly_movements(movements))
+    inv = running_inventory(materials, movements, monthly)
+    r = month_range(monthly)
+    months = movements.sparkSession.range(1).select(
+        F.explode(F.sequence(r.getField("lo"), r.getField("hi"), _one_month())).alias("period_month"))
     volume = monthly_transaction_volume(transactions)
     active = active_projects_by_month(projects, months)
     return (inv.join(F.broadcast(volume), "period_month", "left")
