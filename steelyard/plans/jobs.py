@@ -159,3 +159,31 @@ def split_requests(tables: Tables, accepted_dir: str, quarantine_dir: str) -> Da
     accepted.write.mode("errorifexists").parquet(accepted_dir)
     quarantined.write.mode("errorifexists").parquet(quarantine_dir)
     return quality.request_validation(tables.api_requests)
+
+
+def export_reports(spark: SparkSession, reports_by_key: dict[str, DataFrame], formats: list[str], out_dir: str,
+                   audit_dir: str, as_of: dt.date, username: str = "system") -> DataFrame:
+    """Export each report in each format and append one REPORT_EXPORTED audit row per file.
+
+    Unknown keys are rejected before anything is written.
+    """
+    from ..operators import reports as RP
+    from ..session import materialize
+
+    unknown = [k for k in reports_by_key if k not in RP.REPORTS]
+    if unknown:
+        raise KeyError(f"Unknown report keys: {unknown}")
+    rows = []
+    for key, report in reports_by_key.items():
+        report = materialize(report)
+        for fmt in formats:
+            rows.append(RP.export_report(report, key, fmt, out_dir, as_of))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    out = materialize(out)
+    stamp = dt.datetime(as_of.year, as_of.month, as_of.day)
+    append_audit(spark, audit_dir, out.select(
+        F.lit(username).alias("username"), F.lit("REPORT_EXPORTED").alias("action"),
+        F.concat_ws(".", "name", "format").alias("details"), F.lit(stamp).alias("logged_at")))
+    return out

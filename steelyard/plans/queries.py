@@ -330,8 +330,10 @@ def report_export(spark, root, out_dir: str | None = None):
     out_dir = out_dir or work_dir(spark)
     as_of = _as_of(spark, root)
     rows = []
+    from ..session import materialize
+
     for key, build in REPORT_QUERIES.items():
-        report = build(spark, root)
+        report = materialize(build(spark, root))
         for fmt in reports.EXPORT_FORMATS:
             rows.append(reports.export_report(report, key, fmt, out_dir, as_of))
     out = rows[0]

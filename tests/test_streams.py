@@ -23,8 +23,11 @@ def _split(spark, root, name, key, parts, dest, only=None):
 
 
 def _same(a, b):
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    """Exact comparison of the two row multisets (collected: the results are small)."""
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    got = sorted((tuple(r) for r in a.select(*b.columns).collect()), key=key)
+    want = sorted((tuple(r) for r in b.collect()), key=key)
+    assert got == want
 
 
 def test_lockouts_stream_survives_restart(spark, root_small, scratch_dir):
