@@ -71,3 +71,35 @@ def relabel(c: Column | str, mapping: dict[str, str]) -> Column:
 def month_label(d: Column | str) -> Column:
     """English three-letter month abbreviation, e.g. 'Jan'."""
     return F.date_format(_col(d), "MMM")
+
+
+def compact_money(x: Column | str, million_places: int = 2) -> Column:
+    """Peso amounts shortened for page headers: millions as 'M', thousands as 'K' (1 place)."""
+    v = _col(x)
+    return (F.when(v >= 1_000_000, F.concat(F.lit(PESO), F.format_string(f"%.{million_places}f", v / 1_000_000),
+                                            F.lit("M")))
+            .when(v >= 1_000, F.concat(F.lit(PESO), F.format_string("%.1f", v / 1_000), F.lit("K")))
+            .otherwise(money(v)))
+
+
+def initials(name: Column | str) -> Column:
+    """Upper-cased first letters of the first two words; '?' without a name."""
+    words = F.filter(F.split(F.coalesce(_col(name), F.lit("")), r"\s+"), lambda w: w != "")
+    letters = F.array_join(F.transform(words, lambda w: F.substring(w, 1, 1)), "")
+    out = F.substring(F.upper(letters), 1, 2)
+    return F.when(out == "", F.lit("?")).otherwise(out)
+
+
+def short_name(name: Column | str) -> Column:
+    """The name without a parenthesised part, e.g. 'Anchor Bolt (local)' -> 'Anchor Bolt'."""
+    return F.regexp_replace(_col(name), r"\s*\(.*\)", "")
+
+
+def month_title(d: Column | str) -> Column:
+    """Full month and year, e.g. 'July 2026'."""
+    return F.date_format(_col(d), "MMMM yyyy")
+
+
+def to_payload(*cols: str) -> Column:
+    """The given columns nested as one JSON object string."""
+    return F.to_json(F.struct(*[F.col(c) for c in cols]))

@@ -118,3 +118,32 @@ def allowed_requests(requests: DataFrame, users: DataFrame, *paths: str) -> Data
     posted = R.posts(requests, *paths)
     ok = access_decisions(posted, users).where(F.col("decision") == "allowed").select("request_id")
     return R.parse_body(posted.join(ok, "request_id", "left_semi"))
+
+
+# Modules shown in the permission matrix, with their page titles.
+MODULE_TITLES = [("dashboard", "Dashboard"), ("inventory", "Inventory"), ("customers", "Customers"),
+                 ("projects", "Projects"), ("transactions", "Client Transactions"),
+                 ("commissions", "Commissions"), ("forecasting", "Forecasting"), ("reports", "Reports"),
+                 ("settings", "Settings")]
+EVERY_ROLE = ["dashboard", "profile"]
+
+
+def permission_matrix(users: DataFrame) -> DataFrame:
+    """Module x role grants, with the number of active accounts that can open each module.
+
+    One row per module (in page order); one boolean column per role; and
+    ``active_users``: active accounts whose role grants the module.
+    """
+    spark = users.sparkSession
+    rows = [(i, m, t, r, m in EVERY_ROLE or m in ROLE_MODULES[r])
+            for i, (m, t) in enumerate(MODULE_TITLES, start=1) for r in ROLE_MODULES]
+    g = spark.createDataFrame(rows, "position int, module string, title string, role string, granted boolean")
+    counts = users.where("is_active").groupBy("role").agg(F.count(F.lit(1)).alias("_n"))
+    j = g.join(F.broadcast(counts), "role", "left")
+    return (j.groupBy("position", "module", "title")
+            .pivot("role", list(ROLE_MODULES))
+            .agg(F.first("granted"))
+            .join(j.where("granted").groupBy("module").agg(
+                F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("active_users")), "module", "left")
+            .select("position", "module", "title", *[F.col(f"`{r}`") for r in ROLE_MODULES],
+                    F.coalesce("active_users", F.lit(0)).cast("long").alias("active_users")))

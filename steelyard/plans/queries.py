@@ -565,3 +565,8 @@ def idle_sessions(spark, root):
 def request_log_ingest(spark, root):
     sink, ckpt = _stream_dirs(spark)
     return ING.ingest_request_log(spark, _files(root, "api_requests"), sink, ckpt)
+
+
+def permission_matrix(spark, root):
+    from ..operators.access import permission_matrix as matrix
+    return matrix(_t(spark, root).users)
