@@ -531,3 +531,13 @@ select material_id, material_name, unit, cast(demand_qty as double) as prev_dema
        (select cast(active_projects as double) from sched) as active_projects
 from last2 where nxt is null and d2 is not null
 """)
+
+DESIGN_MATRIX_SQL = CHRONOLOGICAL_SPLIT_SQL.replace(
+    "select f.material_id, f.period_month, flags.is_test from f join flags using (period_month)", """
+, s as (select f.*, flags.is_test from f join flags using (period_month)),
+lv as (select distinct material_name from s where not is_test)
+select s.material_id, s.period_month, lv.material_name as level,
+       (select count(*) from lv) as n_levels, prev_demand, prev_demand_2, prev_txn_volume,
+       opening_stock, opening_value, active_projects
+from s left join lv using (material_name)
+""")

@@ -194,3 +194,13 @@ def read_export(spark, path: str, fmt: str, spec: ReportSpec) -> DataFrame:
     if fmt == "json":
         return spark.read.schema(schema).json(path)
     return spark.read.parquet(path)
+
+
+CUSTOMER_REPORT_SQL = """
+with pc as (select customer_id, count(*) n from projects where customer_id is not null group by 1),
+tc as (select customer_id, count(*) n from transactions where customer_id is not null group by 1)
+select row_number() over (order by c.name, c.customer_id) as position, c.name as customer,
+       coalesce(nullif(c.contact_person, ''), '—') as contact, c.status,
+       cast(coalesce(pc.n, 0) as varchar) as projects, cast(coalesce(tc.n, 0) as varchar) as transactions
+from customers c left join pc using (customer_id) left join tc using (customer_id)
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from steelyard.operators import activity, commissions, dashboard, forecast, inventory, pages, panel
+from steelyard.operators import activity, commissions, dashboard, forecast, inventory, pages, panel, reports
 from steelyard.streaming import windows
 from steelyard.plans import queries as q
 
@@ -41,6 +41,8 @@ CASES = {
     "latest_demand": (q.latest_demand, forecast.LATEST_DEMAND_SQL),
     "scheduled_projects": (q.scheduled_projects, forecast.SCHEDULED_PROJECTS_SQL),
     "next_month_features": (q.next_month_features, forecast.NEXT_MONTH_FEATURES_SQL),
+    "design_matrix": (q.design_matrix, forecast.DESIGN_MATRIX_SQL),
+    "customer_report": (q.customer_report, reports.CUSTOMER_REPORT_SQL),
     "text_search": (q.text_search, inventory.TEXT_SEARCH_SQL),
     "paginate": (q.paginate, inventory.PAGINATE_SQL),
     "column_filter": (q.column_filter, pages.COLUMN_FILTER_SQL),
