@@ -13,6 +13,7 @@ def _users(spark, rows=((1, "ana", True), (2, "off", False))):
 
 
 def test_relock_after_expiry(spark):
+    # Sign-in attempts and accounts made up for the test.
     t0 = dt.datetime(2024, 1, 1, 8, 0, tzinfo=dt.timezone.utc)
     rows = [(i, t0 + dt.timedelta(minutes=i), "10.0.0.1", "ana", False) for i in range(1, 6)]
     rows.append((6, t0 + dt.timedelta(minutes=21), "10.0.0.1", " ana ", False))
