@@ -19,7 +19,7 @@ from ..operators import changes as C
 from ..operators import pages, panel, quality, reports
 from ..operators import posting as PO
 from ..operators.access import access_decisions as _access
-from ..session import work_dir
+from ..session import use_shop_clock, work_dir
 from ..sources import requests as R
 from ..sources.tables import Tables, ingest_tables
 from ..streaming import ingest as ING
@@ -35,6 +35,7 @@ PAGE, PAGE_SIZE = 3, 8
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
+    use_shop_clock(spark)
     return Tables(spark, root)
 
 
@@ -334,6 +335,7 @@ REPORT_QUERIES = {"inventory": inventory_report, "customer": customer_report,
 
 def report_export(spark, root, out_dir: str | None = None):
     """Export every report in every format to a fresh folder; one row per file written."""
+    use_shop_clock(spark)
     out_dir = out_dir or work_dir(spark)
     as_of = _as_of(spark, root)
     rows = []
@@ -352,6 +354,7 @@ def report_export(spark, root, out_dir: str | None = None):
 # ---- ingest, quality and access ------------------------------------------------------
 
 def table_ingest(spark, root, out_dir: str | None = None):
+    use_shop_clock(spark)
     return ingest_tables(spark, root, out_dir or work_dir(spark))
 
 
@@ -550,16 +553,19 @@ def login_lockouts(spark, root):
 
 
 def rate_limit_breaches(spark, root):
+    use_shop_clock(spark)
     sink, ckpt = _stream_dirs(spark)
     return WN.stream_rate_limits(spark, _files(root, "api_requests"), sink, ckpt)
 
 
 def idle_sessions(spark, root):
+    use_shop_clock(spark)
     sink, ckpt = _stream_dirs(spark)
     return WN.stream_sessions(spark, _files(root, "api_requests"), sink, ckpt)
 
 
 def request_log_ingest(spark, root):
+    use_shop_clock(spark)
     sink, ckpt = _stream_dirs(spark)
     return ING.ingest_request_log(spark, _files(root, "api_requests"), sink, ckpt)
 

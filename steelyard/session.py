@@ -80,3 +80,13 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def use_shop_clock(spark: SparkSession) -> None:
+    """Interpret event times in UTC, the clock the shop's logs are kept in.
+
+    Dates derived from time stamps (a request's day, clock-aligned windows)
+    then do not depend on where the job runs.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
