@@ -187,3 +187,12 @@ def export_reports(spark: SparkSession, reports_by_key: dict[str, DataFrame], fo
         F.lit(username).alias("username"), F.lit("REPORT_EXPORTED").alias("action"),
         F.concat_ws(".", "name", "format").alias("details"), F.lit(stamp).alias("logged_at")))
     return out
+
+
+def replay_sign_ins(spark: SparkSession, tables: Tables, users_out: str) -> DataFrame:
+    """Replay the sign-in log and write users with their final failure count and lock."""
+    from ..streaming import lockouts as LK
+
+    outcomes = LK.login_lockouts(tables.login_attempts, tables.users)
+    LK.final_account_state(outcomes, tables.login_attempts, tables.users).write.mode("errorifexists").parquet(users_out)
+    return outcomes

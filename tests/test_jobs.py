@@ -45,3 +45,14 @@ def test_split_requests(spark, root_small, scratch_dir):
     ok, bad = spark.read.parquet(d("ok")), spark.read.parquet(d("bad"))
     assert ok.count() + bad.count() == tagged.count()
     assert bad.where(F.col("rule").isNull()).count() == 0
+
+
+def test_sign_in_replay_writes_final_account_state(spark, root_small, scratch_dir):
+    t = Tables(spark, root_small)
+    out = jobs.replay_sign_ins(spark, t, os.path.join(scratch_dir, "users"))
+    users = spark.read.parquet(os.path.join(scratch_dir, "users"))
+    assert users.count() == t.users.count()
+    last = (out.where("outcome != 'unknown'").join(t.login_attempts.select("attempt_id", "attempted_at"), "attempt_id")
+            .groupBy("username").agg(F.max_by("failed_count", F.struct("attempted_at", "attempt_id")).alias("n")))
+    j = users.join(last, "username").where(F.col("failed_attempts") != F.col("n"))
+    assert j.count() == 0
