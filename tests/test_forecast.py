@@ -114,3 +114,41 @@ def test_carry_forward_when_nothing_booked(spark):
         F.to_date("d").alias("movement_date"))
     r = fc.scheduled_projects(projects, mv).first()
     assert (str(r.forecast_month), r.active_projects, r.source) == ("2024-04-01", 4, "carried forward")
+
+
+def test_what_if_shifts_by_slope_times_change(spark, root_small):
+    import datetime as dt
+    import json
+    from steelyard.plans import queries as q
+    run = q.forecast_run(spark, root_small)
+    t0 = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    # Forecast requests made up for the test: a valid override, an ignored key, a junk value.
+    bodies = [(1, {"overrides": {"active_projects": 500, "colour": "red"}}),
+              (2, {"overrides": {"opening_stock": " 0 "}}),
+              (3, {"overrides": {"active_projects": "many"}}),
+              (4, {"overrides": {}})]
+    reqs = spark.createDataFrame(
+        [(i, t0, "10.0.0.1", "boss", "POST", "/api/forecast", json.dumps(b)) for i, b in bodies],
+        "request_id long, received_at timestamp, client_ip string, username string, method string, "
+        "path string, body string")
+    scen = fc.forecast_scenarios(reqs)
+    assert sorted((r.request_id, r.ok) for r in scen.collect()) == [(1, True), (2, True), (3, False)]
+    out = run.what_if(scen).toPandas()
+    assert set(out.request_id) == {1, 2}
+    base = run.model.predict(run.next_features).toPandas().set_index("material_id")
+    one = out[out.request_id == 1].set_index("material_id")
+    shift = (500 - base.active_projects) * run.model.slopes["active_projects"]
+    want = np.maximum(0, (base.predicted + shift).round(2))
+    np.testing.assert_allclose(one.predicted_demand.sort_index(), want.sort_index(), atol=0.011)
+    two = out[out.request_id == 2].set_index("material_id")
+    np.testing.assert_allclose(two.reorder_qty, two.predicted_demand, atol=1e-9)
+
+
+def test_reorder_alert_picks_largest_gap_lowest_id(spark):
+    f = spark.createDataFrame([(1, 40.0), (2, 80.0), (3, 80.0)], "material_id long, predicted_demand double")
+    m = spark.createDataFrame([(1, "Plate", "pcs", 10.0), (2, "Bar", "kg", 40.0), (3, "Tube", "pcs", 40.0)],
+                              "material_id long, material_name string, unit string, current_stock double") \
+        .withColumn("current_stock", F.col("current_stock").cast("decimal(12,2)"))
+    latest = spark.createDataFrame([("Bar", 64.0)], "material_name string, demand_qty double")
+    r = fc.reorder_alert(f, m, latest).collect()
+    assert [(x.material_name, x.unit, x.pct, x.reorder) for x in r] == [("Bar", "kg", 25, 40)]
