@@ -181,3 +181,43 @@ def has_oversized_field(body: Column | str = "body", depth: int = 4) -> Column:
     smallest = min(DEFAULT_FIELD_LIMIT, *FIELD_LIMITS.values())
     v = F.try_parse_json(b)
     return F.coalesce(F.when(F.length(b) > smallest, _too_long(v, F.lit(""), depth)), F.lit(False))
+
+
+def extract(df: DataFrame, keys: list[str], v: str = "_v") -> DataFrame:
+    """Add ``_f_<key>`` (the value as a Variant), ``_t_<key>`` (as text) and ``_y_<key>`` (its type).
+
+    Reading each field once into its own column keeps later rule expressions
+    small, so they compile into whole-stage code instead of re-reading the
+    body in every rule.
+    """
+    cols = []
+    for k in keys:
+        f = F.try_variant_get(F.col(v), f"$.{k}", "variant")
+        cols += [f.alias(f"_f_{k}"), F.try_variant_get(F.col(v), f"$.{k}", "string").alias(f"_t_{k}")]
+    out = df.select("*", *cols)
+    return out.select("*", *[F.schema_of_variant(F.col(f"_f_{k}")).alias(f"_y_{k}") for k in keys])
+
+
+def x_number_of(k: str) -> Column:
+    """Number rule over extracted columns (see ``number_of``)."""
+    t, f = F.col(f"_y_{k}"), F.col(f"_f_{k}")
+    numeric = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | F.startswith(t, F.lit("DECIMAL"))
+    n = F.when(numeric, F.try_variant_get(f, "$", "double")).when(
+        t == "STRING", strip(F.col(f"_t_{k}")).try_cast("double"))
+    return F.when(~F.isnan(n) & (F.abs(n) != F.lit(float("inf"))), n)
+
+
+def x_is_blank(k: str) -> Column:
+    return F.col(f"_f_{k}").isNull() | (F.col(f"_y_{k}") == "VOID") | (F.col(f"_t_{k}") == F.lit(""))
+
+
+def x_number(k: str) -> Column:
+    return F.when(x_is_blank(k), F.lit(0.0)).otherwise(x_number_of(k))
+
+
+def x_bad_number(k: str) -> Column:
+    return ~x_is_blank(k) & x_number_of(k).isNull()
+
+
+def x_trimmed(k: str) -> Column:
+    return F.coalesce(strip(F.col(f"_t_{k}")), F.lit(""))
