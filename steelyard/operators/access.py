@@ -103,7 +103,7 @@ def authorise(requests: DataFrame, users: DataFrame, paths: list[str]) -> DataFr
     """
     from ..session import materialize
 
-    posted = R.posts(requests, *paths)
+    posted = materialize(R.posts(requests, *paths))
     ok = access_decisions(posted, users).where(F.col("decision") == "allowed").select("request_id")
     return materialize(posted.join(ok, "request_id", "left_semi").withColumn(AUTHORISED, F.lit(True)))
 
