@@ -54,15 +54,19 @@ def ledger_events(requests: DataFrame, users: DataFrame, materials: DataFrame) -
     names = materials.groupBy(F.col("material_name").alias("_name")).agg(
         F.min_by(F.struct(F.col("material_id").alias("i"), F.col("current_stock").alias("s")),
                  F.col("material_id")).alias("_m"))
-    d = d.withColumn("_code_v", R.text("itemId")).withColumn("_name_v", R.trimmed("material"))
+    d = R.extract(d.withColumn("_obj", R.is_object()), ["itemId", "material", "qty", "price"])
+    d = d.select("*", F.col("_t_itemId").alias("_code_v"), R.x_trimmed("material").alias("_name_v"),
+                 R.x_number_of("qty").alias("_stock_qty"), R.x_number("qty").alias("_sale_qty"),
+                 R.x_number("price").alias("_price"),
+                 (R.x_bad_number("qty") | R.x_bad_number("price")).alias("_bad"))
     j = d.join(codes, d._code_v == codes._code, "left").join(names, d._name_v == names._name, "left")
     stock = F.col("path").isin(STOCK_IN, STOCK_OUT)
-    qty = R.number_of(R.field("qty"))
-    stock_pre = (F.when(~R.is_object(), F.lit("bad_body"))
+    qty = F.col("_stock_qty")
+    stock_pre = (F.when(~F.col("_obj"), F.lit("bad_body"))
                  .when(F.col("_mid_c").isNull(), F.lit("unknown_material"))
                  .when(qty.isNull() | (F.round(qty, 2) <= 0), F.lit("bad_quantity")))
-    sale_qty, price = R.number("qty"), R.number("price")
-    sale_ok = (R.is_object() & (R.trimmed("material") != "") & ~R.bad_number("qty") & ~R.bad_number("price")
+    sale_qty, price = F.col("_sale_qty"), F.col("_price")
+    sale_ok = (F.col("_obj") & (F.col("_name_v") != "") & ~F.col("_bad")
                & (sale_qty > 0) & (price >= 0) & F.col("_m").isNotNull())
     mid = F.when(stock, F.col("_mid_c")).otherwise(F.col("_m.i"))
     kind = (F.when(stock & F.col("_mid_c").isNull(), F.lit(9))
