@@ -33,6 +33,8 @@ FEATURES = ["prev_demand", "prev_demand_2", "prev_txn_volume", "opening_stock",
 MODEL_NAME = "Multiple Linear Regression"
 MIN_TRAINING_ROWS = 24
 TEST_RATIO = 0.2
+# Largest number of what-if scenarios sent to every task (seven doubles each).
+MAX_BROADCAST_SCENARIOS = 100_000
 
 
 class InsufficientData(ValueError):
@@ -361,11 +363,15 @@ def what_if_forecast(model: DemandModel, next_features: DataFrame, scenarios: Da
 
     opening_value is not recomputed when opening_stock changes, and reorder
     quantity uses the overridden stock. The output has one row per valid
-    scenario and material, so it grows with both; scenarios are joined by
-    broadcast when their count is within Spark's size threshold.
+    scenario and material, so it grows with both; scenarios are broadcast
+    when their count is within ``MAX_BROADCAST_SCENARIOS``.
     """
     valid = scenarios.where("ok").select(
         "request_id", *[F.col(f).alias(f"_o_{f}") for f in FEATURES])
+    # Scenarios are broadcast only when their counted number is within the
+    # bound; beyond it Spark pairs the two sides without broadcasting.
+    if valid.count() <= MAX_BROADCAST_SCENARIOS:
+        valid = F.broadcast(valid)
     pairs = next_features.crossJoin(valid)
     repl = {f: F.coalesce(F.col(f"_o_{f}"), F.col(f)) for f in FEATURES}
     scored = model.predict(pairs, repl)
