@@ -56,3 +56,18 @@ def test_sign_in_replay_writes_final_account_state(spark, root_small, scratch_di
             .groupBy("username").agg(F.max_by("failed_count", F.struct("attempted_at", "attempt_id")).alias("n")))
     j = users.join(last, "username").where(F.col("failed_attempts") != F.col("n"))
     assert j.count() == 0
+
+
+def test_audit_rows_follow_applied_requests(spark, root_small):
+    from steelyard.plans import queries as q
+    audit = q.audit_events(spark, root_small)
+    rows = audit.collect()
+    assert len(rows) == len({r.request_id for r in rows})
+    allowed = {"STOCK_IN", "STOCK_OUT", "TRANSACTION_CREATED", "MATERIAL_ADDED", "MATERIAL_UPDATED",
+               "CUSTOMER_ADDED", "CUSTOMER_UPDATED", "PROJECT_ADDED", "PROJECT_UPDATED", "USER_CREATED",
+               "USER_UPDATED", "USER_DEACTIVATED", "MATERIAL_DELETED", "CUSTOMER_DELETED", "PROJECT_DELETED"}
+    assert {r.action for r in rows} <= allowed
+    assert all(r.username for r in rows)
+    stock = {r.request_id for r in q.stock_movement_posting(spark, root_small).where("outcome = 'accepted'").collect()}
+    logged = {r.request_id for r in rows if r.action in ("STOCK_IN", "STOCK_OUT")}
+    assert logged == stock
