@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .schemas import RAW_TABLES
+from .schemas import DEDUP_KEYS, RAW_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -52,14 +52,16 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
 
     Tables whose repeated rows are exact copies sharing the key keep one
     row per key. De-duplicating on the key (rather than on whole rows) lets
-    Catalyst prune the columns a query does not use before the shuffle, and
-    the shuffle is keyed by a unique id, so it spreads evenly however skewed
-    any other column is.
+    Catalyst prune the columns a query does not use before the shuffle; the
+    key also holds the columns queries filter on (``DEDUP_KEYS``), which
+    copies share, so those filters are pushed to the scan. The shuffle is
+    keyed by a unique id, so it spreads evenly however skewed any other
+    column is.
     """
     schema, has_copies = RAW_TABLES[name]
     df = read_raw(spark, root, name, check)
     if has_copies:
-        df = df.dropDuplicates([schema.fields[0].name])
+        df = df.dropDuplicates(DEDUP_KEYS.get(name, [schema.fields[0].name]))
     return df
 
 
