@@ -92,15 +92,6 @@ RAW_TABLES: dict[str, tuple[T.StructType, bool]] = {
     "api_requests": (API_REQUESTS, True),
 }
 
-# Columns grouped on when keeping one row per key of a table with copies.
-# Copies are whole-row equal, so adding columns that queries filter on to the
-# key changes no result, but lets those filters reach the Parquet scan.
-DEDUP_KEYS: dict[str, list[str]] = {
-    "stock_movements": ["movement_id", "material_id", "movement_type", "movement_date", "project_id"],
-    "login_attempts": ["attempt_id", "username", "attempted_at"],
-    "api_requests": ["request_id", "method", "path", "username", "received_at"],
-}
-
 # Maximum string lengths of the stored columns, used by the constraint checks.
 LENGTH_LIMITS: dict[str, dict[str, int]] = {
     "materials": {"material_code": 40, "material_name": 150, "unit": 20, "category": 40,
