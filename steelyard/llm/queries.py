@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from steelyard.llm import byte_bpe, exact_dedup, language, mixing
+from steelyard.llm import byte_bpe, exact_dedup, language, mixing, similarity_join
 from steelyard.llm.common import held_out, prepare, read_table, text_of, tokenizer_file
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -35,3 +35,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
     return mixing.words_taken(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document among documents that share 80 % of their five-word runs."""
+    return similarity_join.near_duplicates(read_table(prepare(spark), folder, "documents"))
