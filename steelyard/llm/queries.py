@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from steelyard.llm import byte_bpe, exact_dedup, language, mixing, similarity_join
-from steelyard.llm.common import held_out, prepare, read_table, text_of, tokenizer_file
+from steelyard.llm import (byte_bpe, exact_dedup, fingerprints, html_text, language, licenses, mixing, quality, similarity_join,
+                           token_files)
+from steelyard.llm.common import held_out, prepare, read_table, tokenizer_file
+from steelyard.session import materialize, work_dir
 
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -40,3 +42,38 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of every document among documents that share 80 % of their five-word runs."""
     return similarity_join.near_duplicates(read_table(prepare(spark), folder, "documents"))
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and templates found in every document."""
+    documents = read_table(prepare(spark), folder, "documents")
+    frequencies = licenses.word_frequencies(documents.select("text"))
+    return documents.select("doc_id", licenses.scan(F.col("text"), frequencies).alias("found")).select("doc_id", "found.*")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and how near it is to an edited copy and to the next document."""
+    return fingerprints.edited_likeness(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is good; one in five documents is kept from training."""
+    documents, labels = (read_table(prepare(spark), folder, name) for name in ("documents", "labels"))
+    measured = materialize(documents.select("doc_id", quality.with_statistics(F.col("text")).alias("stats")))
+    known = labels.filter("quality is not null").select("doc_id", F.col("quality").alias("label"))
+    model = quality.learn(materialize(measured.filter(~held_out()).join(known, "doc_id")))
+    return (measured.select("doc_id", held_out().alias("held_out"), model.score(F.col("stats")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def token_index(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the ids of all documents to files, and list each document as the files hold it."""
+    with open(tokenizer_file("word_bpe_49k.json", tokenizers), encoding="utf-8") as definition:
+        files = token_files.write_tokens(read_table(prepare(spark), folder, "documents"), definition.read(), work_dir(spark))
+    return token_files.read_documents(files)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(prepare(spark), folder, "pages")
+    return pages.select("page_id", "url", html_text.extract(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
