@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
 from steelyard.llm.common import BLANKS, text_of
 
-ROUNDS, BINS = 4, 32
+ROUNDS, BINS = 1, 128
 #: Documents whose ids agree but for their last part of this size form one group.
 GROUP = 1024
 _BITS = 26
