@@ -13,7 +13,6 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +25,14 @@ from steelyard.session import materialize
 
 LENGTH, SEQUENCES = 1024, 256
 END = 1
-CACHED_WORDS, CACHED_CHARS = 1_000_000, 64
+CACHED_WORDS, CACHED_CHARS = 500_000, 64
+#: A character that is a token of its own between blanks, and the words between such marks in one text.
+MARK, TOGETHER = "\x01", 1000
 SCHEMA = pa.schema([("ids", pa.list_(pa.uint16(), LENGTH)), ("mask", pa.list_(pa.bool_(), LENGTH)),
                     ("doc_ids", pa.list_(pa.int64())), ("doc_ends", pa.list_(pa.int32()))])
 _WORDS = re.compile(f"[^ {WHITE_SPACE}]+")
 #: Ids of words met so far by this process, by tokenizer file.
-_KNOWN: dict[int, dict[str, tuple[int, ...]]] = {}
+_KNOWN: dict[int, dict[str, bytes]] = {}
 
 
 class WordTokenizer:
@@ -43,16 +44,27 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known = _KNOWN.setdefault(zlib.crc32(definition.encode()), {})
 
+    def new_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word, as bytes; many words go through the tokenizer as one text with a mark between them."""
+        encode = lambda text: np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint16)
+        mark, found = encode(MARK)[0], {w: encode(w).tobytes() for w in words if MARK in w}
+        plain = [w for w in words if MARK not in w]
+        for i in range(0, len(plain), TOGETHER):
+            some = plain[i:i + TOGETHER]
+            ids = encode(f" {MARK} ".join([*some, ""]))
+            ends = np.flatnonzero(ids == mark).tolist()
+            found.update((w, ids[a:b].tobytes()) for w, a, b in zip(some, [0, *(e + 1 for e in ends)], ends, strict=False))
+        return found
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, with the end id after them."""
         words = [_WORDS.findall(text) for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        fresh = list({w for some in words for w in some if w not in self.known})
-        found = dict(zip(fresh, (tuple(e.ids) for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False))))
+        found = self.new_words(list({w for some in words for w in some if w not in self.known}))
         self.known.update((w, ids) for w, ids in found.items() if len(w) <= CACHED_CHARS)
-        of = lambda w: self.known.get(w) or found.get(w, ())
-        return [np.fromiter(chain(chain.from_iterable(map(of, some)), (END,)), np.uint16) for some in words]
+        of, end = (lambda w: self.known[w] if w in self.known else found[w]), np.uint16(END).tobytes()
+        return [np.frombuffer(b"".join([*map(of, some), end]), np.uint16) for some in words]
 
 
 class SequenceFile:
