@@ -190,7 +190,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     missing = F.floor(F.col("n") * (100 - percent) / 100).cast("int")
     head = F.slice("shingles", F.lit(1), 2 * missing + 1)
     distinct = (sets.withColumn("n", F.size("shingles")).filter("n > 0").select("node", "n", head.alias("head"), *key)
-                .groupBy("h1", "h2").agg(F.min("node").alias("node"), F.first("n").alias("n"), F.first("head").alias("head")))
+                .groupBy("h1", "h2").agg(F.min("node").alias("node"), F.first("n").alias("n"), F.first("head").alias("head"))
+                .filter("node is not null and n > 0"))  # both readers then need the same columns and share one shuffle
     regions = materialize(candidate_regions(distinct, percent))
     members = documents.select(node, F.col(text_column).alias("text")).join(regions, "node")
     members = materialize(members.select("node", "region", shingles(F.col("text"), width).alias("shingles")))
