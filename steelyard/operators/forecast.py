@@ -70,8 +70,7 @@ def chronological_split(features: DataFrame, ratio: float = TEST_RATIO) -> DataF
     """Add ``is_test``: the latest n_test of the n distinct months are held out.
 
     n_test = min(n - 1, max(1, round(n x ratio))), halves to even. With a
-    single month, n_test is 0 and every row counts as held out, leaving no
-    training rows (the fit then refuses to run).
+    single month there is nothing to train on, and the job fails.
     """
     months = features.select("period_month").distinct()
     # Unpartitioned windows on purpose: one row per distinct month.
@@ -81,7 +80,7 @@ def chronological_split(features: DataFrame, ratio: float = TEST_RATIO) -> DataF
     n = F.col("n")
     n_test = F.least(n - 1, F.greatest(F.lit(1), F.bround(n * F.lit(ratio), 0).cast("long")))
     flags = ranked.select("period_month",
-                          F.when(n_test == 0, F.lit(True)).otherwise(F.col("rn") > n - n_test)
+                          F.when(n_test == 0, F.raise_error(F.lit("A single month leaves no training rows.")).cast("boolean")).otherwise(F.col("rn") > n - n_test)
                           .alias("is_test"))
     return features.join(F.broadcast(flags), "period_month", "inner")
 
@@ -130,8 +129,10 @@ class DemandModel:
 def _solve(sxx: np.ndarray, sxy: np.ndarray) -> tuple[np.ndarray, int]:
     """Minimum-norm least-squares slopes from centred cross-products.
 
-    Scaled to a unit diagonal first; features with no within-name variation
-    get slope 0.
+    Scaled to a unit diagonal first, so that units don't decide which features
+    count as dependent; among the slopes that fit dependent features equally
+    well, those with the smallest norm in the features' own units are taken.
+    Features with no within-name variation get slope 0.
     """
     k = len(sxy)
     diag = np.diag(sxx).copy()
@@ -144,7 +145,10 @@ def _solve(sxx: np.ndarray, sxy: np.ndarray) -> tuple[np.ndarray, int]:
         a = sxx[np.ix_(idx, idx)] / np.outer(d, d)
         b = sxy[idx] / d
         sol, _, rank, _ = np.linalg.lstsq(a, b, rcond=None)
-        beta[idx] = sol / d
+        values, vectors = np.linalg.eigh(a)
+        free = vectors[:, values <= 1e-12 * values.max()] / d[:, None]
+        slopes = sol / d
+        beta[idx] = slopes - free @ np.linalg.lstsq(free, slopes, rcond=None)[0] if free.size else slopes
     return beta, int(rank)
 
 

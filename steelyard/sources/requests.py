@@ -51,12 +51,18 @@ def trimmed(key: str, v: Column | str = "_v") -> Column:
     return F.coalesce(strip(text(key, v)), F.lit(""))
 
 
+def decimal_text(value: Column) -> Column:
+    """A number from text in plain or exponent notation; null for anything else, such as ``5d`` or ``0x1p3``."""
+    stripped = strip(value)
+    return F.when(stripped.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), stripped).try_cast("double")
+
+
 def number_of(value: Column) -> Column:
     """A JSON number, or a string that parses as a finite number after stripping; else null."""
     t = F.schema_of_variant(value)
     numeric = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | F.startswith(t, F.lit("DECIMAL"))
     n = F.when(numeric, F.try_variant_get(value, "$", "double")).when(
-        t == "STRING", strip(F.try_variant_get(value, "$", "string")).try_cast("double"))
+        t == "STRING", decimal_text(F.try_variant_get(value, "$", "string")))
     return F.when(~F.isnan(n) & (F.abs(n) != F.lit(float("inf"))), n)
 
 
@@ -203,7 +209,7 @@ def x_number_of(k: str) -> Column:
     t, f = F.col(f"_y_{k}"), F.col(f"_f_{k}")
     numeric = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | F.startswith(t, F.lit("DECIMAL"))
     n = F.when(numeric, F.try_variant_get(f, "$", "double")).when(
-        t == "STRING", strip(F.col(f"_t_{k}")).try_cast("double"))
+        t == "STRING", decimal_text(F.col(f"_t_{k}")))
     return F.when(~F.isnan(n) & (F.abs(n) != F.lit(float("inf"))), n)
 
 

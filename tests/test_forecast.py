@@ -74,7 +74,15 @@ def test_split_holds_out_latest_months(spark):
     two = pd.DataFrame({"material_id": 1, "material_name": "A", "period_month": months[:2]})
     assert fc.chronological_split(spark.createDataFrame(two)).where("is_test").count() == 1
     one = pd.DataFrame({"material_id": 1, "material_name": "A", "period_month": months[:1]})
-    assert fc.chronological_split(spark.createDataFrame(one)).where(~F.col("is_test")).count() == 0
+    with pytest.raises(Exception, match="single month"):
+        fc.chronological_split(spark.createDataFrame(one)).collect()
+
+
+def test_dependent_features_share_the_smallest_slopes():
+    x = np.arange(10.0) - 4.5
+    both = np.column_stack([x, 10 * x])
+    slopes, rank = fc._solve(both.T @ both, both.T @ (3 * x))
+    assert rank == 1 and np.allclose(slopes, [3 / 101, 30 / 101])
 
 
 def test_metrics_skip_zero_actuals_for_mape(spark):
