@@ -122,8 +122,8 @@ def mix_sources(sizes: DataFrame, targets: DataFrame, **options: int) -> DataFra
     """
     width = options.get("block_words", BLOCK_WORDS)
     drawn = draw_blocks(targets, **options).select("shard", "epoch", F.col("source").alias("_source"), F.col("block").alias("_block"))
-    runs = lay_out(sizes, width)
-    return (runs.join(drawn, runs["source"].eqNullSafe(drawn["_source"]) & (runs["block"] == drawn["_block"]))
+    runs = lay_out(sizes, width)  # neither side has a bounded size, so none may be broadcast
+    return (runs.join(drawn.hint("merge"), runs["source"].eqNullSafe(drawn["_source"]) & (runs["block"] == drawn["_block"]))
             .select("shard", "source", "epoch", "block", "doc_id", "first_word", "words"))
 
 
@@ -133,7 +133,7 @@ def words_taken(documents: DataFrame) -> DataFrame:
     targets = materialize(source_targets(sizes))
     taken = mix_sources(sizes, targets).groupBy("doc_id").agg(F.sum("words").alias("taken"))
     named = targets.select(F.col("source").alias("_source"), "source_size", "target")
-    return (sizes.join(named, sizes["source"].eqNullSafe(named["_source"])).join(taken, "doc_id", "left")
+    return (sizes.join(named, sizes["source"].eqNullSafe(named["_source"])).join(taken.hint("merge"), "doc_id", "left")
             .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
