@@ -9,6 +9,8 @@ into bins and samples every bin, so one pass over the words gives many samples.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
 from steelyard.llm.common import BLANKS, text_of
@@ -16,25 +18,44 @@ from steelyard.llm.common import BLANKS, text_of
 ROUNDS, BINS = 1, 128
 #: Documents whose ids agree but for their last part of this size form one group.
 GROUP = 1024
-_BITS = 26
+#: A hash gives three numbers of so many bits.
+_BITS = 21
+
+
+def _number(bits: Column, part: int) -> Column:
+    """One of three numbers from the bits of a hash."""
+    return F.shiftrightunsigned(bits, part * _BITS).bitwiseAND(F.lit((1 << _BITS) - 1))
 
 
-def _uniform(bits: Column, part: int) -> Column:
-    """One of two numbers between 0 and 1 from the bits of a hash."""
-    return (F.shiftrightunsigned(bits, part * _BITS).bitwiseAND(F.lit((1 << _BITS) - 1)) + 0.5) / float(1 << _BITS)
+def _gamma(bits: Column) -> Column:
+    """A draw from the gamma distribution of shape 2: minus the logarithm of a product of two uniform numbers."""
+    return F.lit(2 * _BITS * math.log(2)) - F.log((_number(bits, 0) + 0.5) * (_number(bits, 1) + 0.5))
 
 
-def _sample(word: Column, count: Column, draw: int) -> Column:
-    """Bin, priority (smallest first) and identity of one word's sample, packed in this order into one number."""
-    first, second, third = (F.xxhash64(word, F.lit(3 * draw + k)) for k in range(3))
-    r = -F.log(_uniform(first, 0) * _uniform(first, 1))
-    log_c = F.log(-F.log(_uniform(second, 0) * _uniform(second, 1)))
-    shift = _uniform(third, 0)
-    level = F.floor(F.log(count) / r + shift)
-    priority = F.least(F.greatest(log_c - r * (level - shift) - r + 64, F.lit(0.0)), F.lit(127.99)) * float(1 << 18)
-    place = F.pmod(F.shiftrightunsigned(third, _BITS), F.lit(BINS)) + draw * BINS
-    identity = F.xxhash64(word, level).bitwiseAND(F.lit((1 << 31) - 1))
-    return F.shiftleft(place, 56).bitwiseOR(F.shiftleft(F.floor(priority), 31)).bitwiseOR(identity)
+def _samples(counted: Column, draw: int) -> Column:
+    """Bin, priority (smallest first) and identity of each word's sample, packed in this order into one number.
+
+    Each step names what the next one needs more than once, as Spark evaluates
+    every mention of an expression inside ``transform`` anew.
+    """
+    hashed = F.transform(counted, lambda w: F.struct(
+        w["word"].alias("word"), w["count"].alias("count"), F.xxhash64(w["word"], F.lit(2 * draw)).alias("bits"),
+        F.xxhash64(w["word"], F.lit(2 * draw + 1)).alias("more")))
+    drawn = F.transform(hashed, lambda w: F.struct(
+        w["word"].alias("word"), w["count"].alias("count"), w["more"].alias("more"), _gamma(w["bits"]).alias("r"),
+        ((_number(w["bits"], 2) + 0.5) / float(1 << _BITS)).alias("shift")))
+    leveled = F.transform(drawn, lambda w: F.struct(
+        w["word"].alias("word"), w["more"].alias("more"), w["r"].alias("r"), w["shift"].alias("shift"),
+        F.when(w["count"] == 1, F.lit(0).cast("long")).otherwise(F.floor(F.log(w["count"]) / w["r"] + w["shift"])).alias("level")))
+
+    def packed(w: Column) -> Column:
+        priority = F.log(_gamma(w["more"])) - w["r"] * (w["level"] - w["shift"] + 1) + 64
+        priority = F.least(F.greatest(priority, F.lit(0.0)), F.lit(127.99)) * float(1 << 18)
+        place = _number(w["more"], 2) % BINS + draw * BINS
+        identity = F.xxhash64(w["word"], w["level"]).bitwiseAND(F.lit((1 << 31) - 1))
+        return F.shiftleft(place, 56).bitwiseOR(F.shiftleft(F.floor(priority), 31)).bitwiseOR(identity)
+
+    return F.transform(leveled, packed)
 
 
 def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -49,8 +70,7 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     counted = F.transform("_starts", lambda at, i: F.struct(
         F.get("_words", at).alias("word"), (F.coalesce(F.get("_starts", i + 1), F.size("_words")) - at).alias("count")))
     rows = rows.withColumn("_counted", counted)
-    draw = lambda k: F.transform("_counted", lambda w: _sample(w["word"], w["count"], k))
-    drawn = F.concat(*map(draw, range(ROUNDS)))
+    drawn = F.concat(*(_samples(F.col("_counted"), k) for k in range(ROUNDS)))
     rows = rows.withColumn("_drawn", F.sort_array(drawn))
     bin_of = lambda x: F.shiftrightunsigned(x, 56)
     best = F.filter("_drawn", lambda x, i: (i == 0) | (bin_of(F.get("_drawn", i - 1)) != bin_of(x)))
@@ -70,41 +90,43 @@ def printed(fingerprint: str) -> Column:
     return F.array_join(F.transform(fingerprint, lambda x: F.hex(x)), ".")
 
 
-def with_next_text(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``next_text``, that of the next larger id; after the largest comes the smallest.
+def with_next_document(documents: DataFrame, columns: list[str]) -> DataFrame:
+    """``doc_id``, ``own`` and ``next``: structs of ``columns`` of a row and of that with the next larger id.
 
-    Ids are ordered within groups of neighbouring ids, so no task sees more than
-    ``GROUP`` documents at once. Only each group's last document needs the next
-    group's first. Of equal ids the order is that of their texts.
+    After the largest id comes the smallest. Ids are ordered within groups of
+    neighbouring ids, so no task sees more than ``GROUP`` documents at once. Only
+    each group's last document needs the next group's first. Of equal ids the order
+    is that of their first column.
     """
     group = F.floor(F.col("doc_id") / GROUP)
-    order = W.partitionBy("_group").orderBy("doc_id", "text")
-    rows = (documents.select("doc_id", text_of().alias("text")).withColumn("_group", group)
-            .withColumn("next_text", F.lead("text").over(order)).withColumn("_place", F.row_number().over(order)))
-    firsts = rows.filter("_place = 1").select(F.col("_group").alias("_next"), F.col("text").alias("next_text"))
+    order = W.partitionBy("_group").orderBy("doc_id", F.col("own")[columns[0]])
+    rows = (documents.select("doc_id", F.struct(*columns).alias("own"), group.alias("_group"))
+            .withColumn("next", F.lead("own").over(order)).withColumn("_first", F.lag("own").over(order).isNull()))
+    firsts = rows.filter("_first").select(F.col("_group").alias("_next"), F.col("own").alias("next"))
     groups = documents.select(group.alias("_group")).distinct()
     spans = W.partitionBy(F.floor(F.col("_group") / GROUP)).orderBy("_group")
-    groups = groups.withColumn("_next", F.lead("_group").over(spans)).withColumn("_first", F.row_number().over(spans) == 1)
+    groups = groups.withColumn("_next", F.lead("_group").over(spans)).withColumn("_head", F.row_number().over(spans) == 1)
     ends = groups.filter("_next is null").select("_group")
-    heads = groups.filter("_first").select(F.col("_group").alias("_head"))
+    heads = groups.filter("_head").select(F.col("_group").alias("_head"))
     around = W.orderBy("_at", "_kind")
     linked = (ends.select(F.col("_group").alias("_at"), F.lit(0).alias("_kind")).union(heads.select("_head", F.lit(-1)))
               .withColumn("_next", F.lead("_at").over(around)).withColumn("_next", F.coalesce("_next", F.min("_at").over(W.partitionBy())))
               .filter("_kind = 0").select(F.col("_at").alias("_group"), "_next"))
     after = groups.filter("_next is not null").select("_group", "_next").union(linked)
-    lasts = rows.filter("next_text is null").select("doc_id", "text", "_group").join(after, "_group")
-    return (rows.filter("next_text is not null").select("doc_id", "text", "next_text")
-            .union(lasts.join(firsts, "_next").select("doc_id", "text", "next_text")))
+    lasts = rows.filter("next is null").select("doc_id", "own", "_group").join(after, "_group")
+    return (rows.filter("next is not null").select("doc_id", "own", "next")
+            .union(lasts.join(firsts, "_next").select("doc_id", "own", "next")))
 
 
 def edited_likeness(documents: DataFrame) -> DataFrame:
     """Compare each text with the next one, and with itself after its second half gave way to the next one's start."""
-    rows = with_next_text(documents).withColumn("n_chars", F.length("text").cast("long"))
+    known = with_fingerprint(documents.select("doc_id", text_of().alias("text")), "text", "print")
+    rows = with_next_document(known, ["text", "print"]).select(
+        "doc_id", F.col("own.text").alias("text"), F.col("own.print").alias("own"), F.length("own.text").cast("long").alias("n_chars"),
+        F.col("next.text").alias("next_text"), F.col("next.print").alias("following"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next_text", F.lit(1), half))
-    rows = rows.withColumn("edited", edited)
-    for text, name in (("text", "own"), ("edited", "changed"), ("next_text", "following")):
-        rows = with_fingerprint(rows, text, name)
+    rows = with_fingerprint(rows.withColumn("edited", edited), "edited", "changed")
     return rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), printed("own").alias("fingerprint"),
                        printed("changed").alias("edited_fingerprint"), likeness("own", "changed").alias("near_edited"),
                        likeness("own", "following").alias("near_next"))
