@@ -96,9 +96,9 @@ def with_next_document(documents: DataFrame, columns: list[str]) -> DataFrame:
     After the largest id comes the smallest. Ids are ordered within groups of
     neighbouring ids, so no task sees more than ``GROUP`` documents at once. Only
     each group's last document needs the next group's first. Of equal ids the order
-    is that of their first column.
+    is that of their first column; a null id comes before all others.
     """
-    group = F.floor(F.col("doc_id") / GROUP)
+    group = F.coalesce(F.floor(F.col("doc_id") / GROUP), F.lit(-1 << 60))  # never null, so that all readers share one shuffle
     order = W.partitionBy("_group").orderBy("doc_id", F.col("own")[columns[0]])
     rows = (documents.select("doc_id", F.struct(*columns).alias("own"), group.alias("_group"))
             .withColumn("next", F.lead("own").over(order)).withColumn("_first", F.lag("own").over(order).isNull()))
