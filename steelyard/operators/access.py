@@ -76,20 +76,7 @@ def access_decisions(requests: DataFrame, users: DataFrame) -> DataFrame:
     checked here. The grant table has a fixed size and is broadcast; the
     users table is joined by Spark's size-checked choice of strategy.
     """
-    spark = requests.sparkSession
-    too_long = R.oversized_fields(requests).select("request_id").distinct().withColumn("_long", F.lit(True))
-    user_grants = (users.select("username", "role")
-                   .join(F.broadcast(grants(spark)), "role", "inner")
-                   .select("username", "module", F.lit(True).alias("_granted")))
-    base = requests.select("request_id", "username", "path", module_of(F.col("path")).alias("module"))
-    j = (base.join(too_long, "request_id", "left")
-         .join(user_grants, ["username", "module"], "left"))
-    decision = (F.when(F.col("_long"), F.lit("too_long"))
-                .when(F.col("path").isin(*PUBLIC_PATHS), F.lit("public"))
-                .when(F.col("username").isNull(), F.lit("unauthenticated"))
-                .when(F.col("module").isNotNull() & F.col("_granted").isNull(), F.lit("forbidden"))
-                .otherwise(F.lit("allowed")))
-    return j.select("request_id", "username", "module", decision.alias("decision"))
+    return with_decision(requests, users).select("request_id", "username", "module", "decision")
 
 
 AUTHORISED = "_authorised"

@@ -1,12 +1,16 @@
 """Request-log bodies as Spark values: JSON parsing, text and number rules, string walks.
 
 Bodies are parsed once into a Variant (``try_parse_json``); a body that is
-not valid JSON gives null. Fields are read with ``try_variant_get``, so the
-whole request log is processed inside Spark without Python per row.
+not valid JSON gives null. Fields are read with ``try_variant_get``, so
+these rules run inside Spark. Only the walk over all strings of a long body, at
+any depth, is a Python function over Arrow batches.
 """
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,101 +96,46 @@ def in_order(c: str = "received_at"):
     return [F.col(c).asc(), F.col("request_id").asc()]
 
 
-def _expand(frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(string leaves of this level, children of its objects and lists)."""
-    t = F.schema_of_variant(F.col("v"))
-    strings = frontier.where(t == "STRING").select(
-        "request_id", "key", F.length(F.try_variant_get("v", "$", "string")).alias("length"))
-    objs = frontier.where(F.startswith(t, F.lit("OBJECT<"))).select(
-        "request_id", F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("key", "v"))
-    arrs = frontier.where(F.startswith(t, F.lit("ARRAY<"))).select(
-        "request_id", "key", F.explode(F.try_variant_get("v", "$", "array<variant>")).alias("v"))
-    return strings, objs.unionByName(arrs)
-
+def _long_fields(body: Column) -> Column:
+    """Keys of a JSON body whose strings exceed their cap, each with its longest length.
 
-def _nested(frontier: DataFrame) -> DataFrame:
-    t = F.schema_of_variant(F.col("v"))
-    return frontier.where(F.startswith(t, F.lit("OBJECT<")) | F.startswith(t, F.lit("ARRAY<")))
+    Items of a list inherit the list's key; a top-level string has key ''. One
+    pass with a stack walks objects and lists of any depth. A string is never
+    longer than the JSON text that holds it, so only bodies longer than the
+    smallest cap are sent to Python.
+    """
+    smallest = min(DEFAULT_FIELD_LIMIT, *FIELD_LIMITS.values())
+    found = pa.list_(pa.struct([("field", pa.string()), ("length", pa.int64()), ("max_length", pa.int32())]))
 
+    def walk(text: str | None) -> list[dict]:
+        todo, longest = [], {}
+        if text is not None:
+            todo.append(("", json.JSONDecoder(strict=False).raw_decode(text.lstrip())[0]))
+        while todo:
+            key, value = todo.pop()
+            if isinstance(value, dict):
+                todo.extend(value.items())
+            elif isinstance(value, list):
+                todo.extend((key, item) for item in value)
+            elif isinstance(value, str) and len(value) > FIELD_LIMITS.get(key, DEFAULT_FIELD_LIMIT):
+                longest[key] = max(longest.get(key, 0), len(value))
+        return [{"field": k, "length": n, "max_length": FIELD_LIMITS.get(k, DEFAULT_FIELD_LIMIT)} for k, n in longest.items()]
 
-def string_leaves(requests: DataFrame, max_depth: int = 64) -> DataFrame:
-    """Every string value in every parsed body with its nearest enclosing key.
+    @F.arrow_udf("array<struct<field: string, length: long, max_length: int>>")
+    def walked(bodies: pa.Array) -> pa.Array:
+        return pa.array([walk(text) for text in bodies.to_pylist()], found)
 
-    Items of a list inherit the list's key; a top-level string has key ''.
-    Objects and lists are expanded one level at a time with ``explode`` over
-    the Variant cast to a map or an array, so the walk stays inside Spark.
-    The body and its first level are read lazily; only values nested below
-    that (rare in request bodies) are materialized, level by level, until a
-    level is empty.
-    """
-    from ..session import materialize
-
-    root = (parse_body(requests).where(F.col("_v").isNotNull())
-            .select("request_id", F.lit("").alias("key"), F.col("_v").alias("v")))
-    s0, level1 = _expand(root)
-    s1, _ = _expand(level1)
-    found = [s0, s1]
-    frontier = materialize(_nested(level1))
-    depth = 2
-    while not frontier.isEmpty():
-        if depth >= max_depth:
-            raise ValueError(f"Request bodies nest deeper than {max_depth} levels.")
-        strings, children = _expand(frontier)
-        found.append(strings)
-        frontier = materialize(children)
-        depth += 1
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+    return walked(F.when((F.length(body) > smallest) & F.try_parse_json(body).isNotNull(), body))
 
 
 def oversized_fields(requests: DataFrame) -> DataFrame:
     """Per request and key, the longest string value when it exceeds the key's cap."""
-    limit = F.lit(DEFAULT_FIELD_LIMIT)
-    for k, n in FIELD_LIMITS.items():
-        limit = F.when(F.col("key") == k, F.lit(n)).otherwise(limit)
-    # A string value is never longer than the JSON text holding it, so only
-    # bodies longer than the smallest cap can break one; the walk skips the rest.
-    smallest = min(DEFAULT_FIELD_LIMIT, *FIELD_LIMITS.values())
-    leaves = string_leaves(requests.where(F.length("body") > smallest))
-    return (leaves.groupBy("request_id", "key").agg(F.max("length").alias("length"))
-            .withColumn("max_length", limit.cast("int"))
-            .where(F.col("length") > F.col("max_length"))
-            .select("request_id", F.col("key").alias("field"),
-                    F.col("length").cast("long").alias("length"), "max_length"))
-
-
-def _cap(key: Column) -> Column:
-    out = F.lit(DEFAULT_FIELD_LIMIT)
-    for k, n in FIELD_LIMITS.items():
-        out = F.when(key == k, F.lit(n)).otherwise(out)
-    return out
-
-
-def _too_long(v: Column, key: Column, depth: int) -> Column:
-    t = F.schema_of_variant(v)
-    s = F.length(F.try_variant_get(v, "$", "string")) > _cap(key)
-    if depth == 0:
-        return F.when(t == "STRING", s).otherwise(F.lit(False))
-    in_obj = F.exists(F.map_entries(F.try_variant_get(v, "$", "map<string,variant>")),
-                      lambda e: _too_long(e["value"], e["key"], depth - 1))
-    in_arr = F.exists(F.try_variant_get(v, "$", "array<variant>"), lambda x: _too_long(x, key, depth - 1))
-    return (F.when(t == "STRING", s).when(F.startswith(t, F.lit("OBJECT<")), in_obj)
-            .when(F.startswith(t, F.lit("ARRAY<")), in_arr).otherwise(F.lit(False)))
-
-
-def has_oversized_field(body: Column | str = "body", depth: int = 4) -> Column:
-    """Row-wise: does any string in the parsed body exceed its key's cap?
-
-    The same rule as ``oversized_fields`` as one expression (nested
-    higher-order functions), for plans that cannot aggregate and join back,
-    such as a streaming query. It looks ``depth`` levels below the top.
-    """
-    b = F.col(body) if isinstance(body, str) else body
-    smallest = min(DEFAULT_FIELD_LIMIT, *FIELD_LIMITS.values())
-    v = F.try_parse_json(b)
-    return F.coalesce(F.when(F.length(b) > smallest, _too_long(v, F.lit(""), depth)), F.lit(False))
+    return requests.select("request_id", F.explode(_long_fields(F.col("body"))).alias("f")).select("request_id", "f.*")
+
+
+def has_oversized_field(body: Column | str = "body") -> Column:
+    """Row-wise: does any string in the parsed body exceed its key's cap?"""
+    return F.size(_long_fields(F.col(body) if isinstance(body, str) else body)) > 0
 
 
 def extract(df: DataFrame, keys: list[str], v: str = "_v") -> DataFrame:
