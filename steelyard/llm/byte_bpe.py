@@ -16,14 +16,14 @@ import base64
 import functools
 import hashlib
 import heapq
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, functions as F
 
-from steelyard.llm.codepoints import BLANK, LETTER, NUMBER, OTHER, SPACE, classes, joined, slices
+from steelyard.llm.codepoints import BLANK, LETTER, NUMBER, OTHER, SPACE, classes, distinct_pieces, in_order, joined, slices
 
 #: What a piece is made of so far. NEW: the next character starts a piece;
 #: GLUED: only a space, which the next character joins; TWO, ONE: so many letters
@@ -37,7 +37,7 @@ SHORT_ENDINGS = ("s", "t", "m", "d")
 LONG_ENDINGS = ("re", "ve", "ll")
 SCAN_BLOCK = 256
 #: Pieces kept with their ids by one process, and the longest such piece.
-CACHED_PIECES, CACHED_CHARS = 1_000_000, 64
+CACHED_PIECES, CACHED_BYTES = 1_000_000, 64
 
 
 def step(state: int, sign: int) -> tuple[int, bool]:
@@ -119,10 +119,26 @@ def piece_starts(points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts[state, signs])
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
+def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of a piece: the pair of neighbours with the lowest rank joins, leftmost first, until none has a rank."""
     if (rank := ranks.get(piece)) is not None:
-        return (rank,)
+        return [rank]
+    if len(piece) > CACHED_BYTES:
+        return merge_long(piece, ranks)
+    none = len(ranks)
+    cuts, pairs = list(range(len(piece) + 1)), [ranks.get(piece[i:i + 2], none) for i in range(len(piece) - 1)]
+    while pairs and (least := min(pairs)) < none:
+        i = pairs.index(least)
+        del cuts[i + 1], pairs[i]
+        if i < len(pairs):
+            pairs[i] = ranks.get(piece[cuts[i]:cuts[i + 2]], none)
+        if i:
+            pairs[i - 1] = ranks.get(piece[cuts[i - 1]:cuts[i + 1]], none)
+    return [ranks[piece[i:j]] for i, j in zip(cuts, cuts[1:])]
+
+
+def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same for a piece of any length, with the pairs in a heap: the time grows with n log n."""
     n = len(piece)
     end, before, alive = list(range(1, n + 1)), list(range(-1, n - 1)), bytearray(b"\1" * n)
     pairs = [(r, i, i + 2) for i in range(n - 1) if (r := ranks.get(piece[i:i + 2])) is not None]
@@ -138,7 +154,7 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
                 heapq.heappush(pairs, (r, i, end[stop]))
         if (p := before[i]) >= 0 and (r := ranks.get(piece[p:stop])) is not None:
             heapq.heappush(pairs, (r, p, stop))
-    return tuple(ranks[piece[i:end[i]]] for i in range(n) if alive[i])
+    return [ranks[piece[i:end[i]]] for i in range(n) if alive[i]]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -148,7 +164,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 #: Ids of pieces met so far by this process, by the table of ranks in use.
-_KNOWN: dict[int, dict[str, tuple[int, ...]]] = {}
+_KNOWN: dict[int, dict[bytes, bytes]] = {}
 
 
 class Encoder:
@@ -160,9 +176,9 @@ class Encoder:
         for token, rank in ranks.items():
             self.lengths[rank] = len(token)
 
-    def ids_of(self, piece: str) -> tuple[int, ...]:
-        ids = merge(piece.encode("utf-8"), self.ranks)
-        if len(piece) <= CACHED_CHARS:
+    def ids_of(self, piece: bytes) -> bytes:
+        ids = array("i", merge(piece, self.ranks)).tobytes()
+        if len(piece) <= CACHED_BYTES:
             self.known[piece] = ids
         return ids
 
@@ -172,11 +188,8 @@ class Encoder:
             self.known.clear()
         whole, points, bounds = joined(texts)
         starts = piece_starts(points, bounds)
-        ends = [*starts[1:].tolist(), len(whole)]
-        pieces = [whole[a:b] for a, b in zip(starts.tolist(), ends)]
-        found = [ids if ids is not None else self.ids_of(piece) for ids, piece in zip(map(self.known.get, pieces), pieces)]
-        counts = np.concatenate(([0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))))
-        ids = np.fromiter(chain.from_iterable(found), np.int32, counts[-1])
+        pieces, index = distinct_pieces(whole, points, starts)
+        ids, counts = in_order([self.known.get(piece) or self.ids_of(piece) for piece in pieces], index, np.int32)
         return ids, counts[np.searchsorted(starts, bounds)]
 
 
@@ -208,9 +221,15 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {rank: token for token, rank in ranks.items()}
+        tokens = pa.array([token for _, token in sorted((rank, token) for token, rank in ranks.items())], pa.binary())
+        places = np.zeros(max(ranks.values()) + 1, np.int32)
+        places[sorted(ranks.values())] = np.arange(len(ranks))
         for batch in batches:
-            yield pa.array([None if x is None else b"".join(map(tokens.__getitem__, x)) for x in batch.to_pylist()], pa.binary())
+            valid = batch.is_valid()
+            flat = tokens.take(pa.array(places[batch.flatten().to_numpy()]))
+            sizes = np.where(valid.to_numpy(zero_copy_only=False), np.diff(batch.offsets.to_numpy()), 0)
+            ends = np.frombuffer(flat.buffers()[1], np.int32)[np.concatenate(([0], np.cumsum(sizes)))]
+            yield pa.Array.from_buffers(pa.binary(), len(batch), [valid.buffers()[1], pa.py_buffer(ends), flat.buffers()[2]])
 
     return decoded(ids)
 

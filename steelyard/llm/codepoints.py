@@ -46,3 +46,19 @@ def joined(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
     whole = "".join(texts)
     bounds = np.concatenate(([0], np.cumsum([len(t) for t in texts], dtype=np.int64)))
     return whole, np.frombuffer(whole.encode("utf-32-le", "surrogatepass"), np.uint32), bounds
+
+
+def distinct_pieces(whole: str, points: np.ndarray, starts: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The distinct pieces, in UTF-8, of a text that is cut before the characters ``starts``, and which of them each piece is."""
+    width = 1 + (points > 0x7F).astype(np.int32) + (points > 0x7FF) + (points > 0xFFFF)
+    places = np.concatenate((np.zeros(1, np.int32), np.cumsum(width, dtype=np.int32)))[np.append(starts, len(points))]
+    data = pa.py_buffer(whole.encode("utf-8", "surrogatepass"))
+    pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(places), data]).dictionary_encode()
+    return pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
+
+
+def in_order(ids: list[bytes], index: np.ndarray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The ids (numbers of one ``kind``, as bytes) of distinct pieces put in the order of ``index``, and their count up to each piece, from 0."""
+    ends = np.concatenate(([0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // np.dtype(kind).itemsize)))
+    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), kind)))
+    return lists.take(pa.array(index)).flatten().to_numpy(), np.concatenate(([0], np.cumsum(np.diff(ends)[index])))

@@ -28,6 +28,22 @@ def test_tokens_equal_tiktoken_and_decode_whole(documents):
         assert [bytes(raw[a:b]) for a, b in zip(row["offsets"], [*row["offsets"][1:], len(raw)])] == [expected.decode_single_token_bytes(i) for i in row[1]]
 
 
+def test_long_and_short_pieces_merge_alike():
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    for piece in ("invoice", " re-entrant", "aaaaaaaaaaaaa", "éèß漢", "x", "abababab" * 7):
+        raw = piece.encode()
+        if raw not in ranks:
+            assert byte_bpe.merge(raw, ranks) == byte_bpe.merge_long(raw, ranks)
+
+
+def test_decode_of_null_and_empty_ids(spark):
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    rows = spark.createDataFrame([(1, None), (2, []), (3, [ranks[b"a"], ranks[b"b"]]), (4, None)], "id long, ids array<int>")
+    for part in (rows, rows.filter("id < 3")):
+        found = {r["id"]: r["bytes"] for r in part.select("id", byte_bpe.decode(rows["ids"], ranks).alias("bytes")).collect()}
+        assert found == {k: v for k, v in {1: None, 2: b"", 3: b"ab", 4: None}.items() if k in found}
+
+
 def test_exact_groups_keep_the_longest_then_the_smallest_id(documents):
     texts = ["a b", "ab", "a\tb ", "a  b", None, " ", "", "A b", "a b"]
     rows = {r["doc_id"]: r for r in exact_dedup.exact_groups(documents(texts)).collect()}
