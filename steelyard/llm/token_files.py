@@ -9,7 +9,6 @@ is thus row ``i % SEQUENCES`` of batch ``i // SEQUENCES``.
 
 from __future__ import annotations
 
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -20,7 +19,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window as W, functions as F
 
-from steelyard.llm.codepoints import WHITE_SPACE
+from steelyard.llm.codepoints import BLANK, LETTER, WHITE_SPACE, classes, distinct_pieces, in_order, joined, slices
 from steelyard.session import materialize
 
 LENGTH, SEQUENCES = 1024, 256
@@ -28,15 +27,16 @@ END = 1
 CACHED_WORDS, CACHED_CHARS = 500_000, 64
 #: A character that is a token of its own between blanks, and the words between such marks in one text.
 MARK, TOGETHER = "\x01", 1000
+#: Marks that the tokenizer always parts from a letter before them.
+AFTER_LETTERS = [ord(c) for c in ".,;:!?)-$%#\""]
 SCHEMA = pa.schema([("ids", pa.list_(pa.uint16(), LENGTH)), ("mask", pa.list_(pa.bool_(), LENGTH)),
                     ("doc_ids", pa.list_(pa.int64())), ("doc_ends", pa.list_(pa.int32()))])
-_WORDS = re.compile(f"[^ {WHITE_SPACE}]+")
 #: Ids of words met so far by this process, by tokenizer file.
 _KNOWN: dict[int, dict[str, bytes]] = {}
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer that never joins characters across white space, each new word once."""
+    """Encodes texts with a lower-casing tokenizer that never joins characters across white space, each new word once."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -58,13 +58,22 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, with the end id after them."""
-        words = [_WORDS.findall(text) for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        found = self.new_words(list({w for some in words for w in some if w not in self.known}))
+        whole, points, bounds = joined(texts)
+        letter = classes()[points] > BLANK
+        starts = letter & ~np.concatenate(([False], letter[:-1]))
+        starts[bounds[:-1][np.diff(bounds) > 0]] = True
+        starts[1:] |= np.isin(points[1:], AFTER_LETTERS) & (classes()[points[:-1]] == LETTER)
+        starts = np.flatnonzero(starts)
+        pieces, index = distinct_pieces(whole, points, starts)  # each is a word and the blanks after it
+        words = [piece.decode().strip(f" {WHITE_SPACE}") for piece in pieces]
+        words = [w.lower() if w.isascii() and "|" not in w else w for w in words]  # as the tokenizer does, but for its special tokens
+        found = self.new_words(list({w for w in words if w not in self.known}))
+        ids, counts = in_order([self.known[w] if w in self.known else found[w] for w in words], index, np.uint16)
         self.known.update((w, ids) for w, ids in found.items() if len(w) <= CACHED_CHARS)
-        of, end = (lambda w: self.known[w] if w in self.known else found[w]), np.uint16(END).tobytes()
-        return [np.frombuffer(b"".join([*map(of, some), end]), np.uint16) for some in words]
+        ends = counts[np.searchsorted(starts, bounds)].tolist()
+        return [np.append(ids[a:b], np.uint16(END)) for a, b in zip(ends, ends[1:])]
 
 
 class SequenceFile:
@@ -118,8 +127,8 @@ def write_tokens(documents: DataFrame, definition: str, folder: str) -> DataFram
         with store.open_output_stream(own) as sink:
             file = SequenceFile(sink)
             for batch in batches:
-                texts = [t or "" for t in batch.column("text").to_pylist()]
-                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts)):
+                encoded = (ids for texts in slices(batch.column("text")) for ids in tokenizer.encode(texts))
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                     file.add(doc_id, ids)
                     total += len(ids)
             file.close()
