@@ -12,12 +12,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators import changes as C
 from ..operators import forecast as fc
 from ..operators import panel as P
 from ..operators import posting as PO
 from ..operators import quality
+from ..operators.audit import audit_rows
+from ..sources import requests as R
 from ..sources import schemas as S
 from ..sources.stores import upsert
 from ..sources.tables import Tables
@@ -95,18 +98,73 @@ def run_demand_forecast(spark: SparkSession, tables: Tables, stores: dict[str, s
     return run.forecasts
 
 
+def _apply_saves(spark: SparkSession, snapshot: DataFrame, saves: DataFrame, entity: str, name: str,
+                 schema: StructType, out: str, audit_dir: str) -> DataFrame:
+    """Write a table's snapshot after its saves and append an audit row for each applied save."""
+    snapshot.write.mode("errorifexists").parquet(out)
+    append_audit(spark, audit_dir, audit_rows(
+        saves.where("ok"),
+        F.when(F.col("edit_code").isNotNull(), f"{entity.upper()}_UPDATED").otherwise(f"{entity.upper()}_ADDED"),
+        F.concat(F.lit(f"Saved {entity} "), F.coalesce("edit_code", name))))
+    return spark.read.schema(schema).parquet(out)
+
+
 def apply_material_saves(spark: SparkSession, tables: Tables, out: str, audit_dir: str) -> DataFrame:
     """Write the materials snapshot after the logged saves and append their audit rows."""
     saves = C.material_saves(tables.api_requests, tables.users)
     snapshot, _ = C.merge_materials(tables.materials, saves)
-    snapshot.write.mode("errorifexists").parquet(out)
-    ok = saves.where("ok")
-    append_audit(spark, audit_dir, ok.select(
-        F.coalesce("username", F.lit("system")).alias("username"),
-        F.when(F.col("edit_code").isNotNull(), "MATERIAL_UPDATED").otherwise("MATERIAL_ADDED").alias("action"),
-        F.concat(F.lit("Saved material "), F.coalesce("edit_code", F.col("material_name"))).alias("details"),
-        F.col("received_at").alias("logged_at")))
-    return spark.read.schema(S.MATERIALS).parquet(out)
+    return _apply_saves(spark, snapshot, saves, "material", "material_name", S.MATERIALS, out, audit_dir)
+
+
+def apply_customer_saves(spark: SparkSession, tables: Tables, out: str, audit_dir: str) -> DataFrame:
+    """Write the customers snapshot after the logged saves and append their audit rows."""
+    saves = C.customer_saves(tables.api_requests, tables.users)
+    snapshot, _ = C.merge_customers(tables.customers, saves)
+    return _apply_saves(spark, snapshot, saves, "customer", "name", S.CUSTOMERS, out, audit_dir)
+
+
+def apply_project_saves(spark: SparkSession, tables: Tables, out: str, audit_dir: str) -> DataFrame:
+    """Write the projects snapshot after the logged saves and append their audit rows."""
+    saves = C.project_saves(tables.api_requests, tables.users, tables.customers)
+    snapshot, _ = C.merge_projects(tables.projects, saves)
+    return _apply_saves(spark, snapshot, saves, "project", "project_name", S.PROJECTS, out, audit_dir)
+
+
+def _apply_deletes(spark: SparkSession, tables: Tables, path: str, action: str, left: dict[str, DataFrame],
+                   outs: dict[str, str], audit_dir: str) -> None:
+    """Write what deletes leave of each table and append an audit row for each delete request."""
+    for name, rows in left.items():
+        rows.write.mode("errorifexists").parquet(outs[name])
+    requests = C.change_requests(tables.api_requests, tables.users, path)
+    append_audit(spark, audit_dir, audit_rows(
+        requests, F.lit(action), F.concat(F.lit("Delete request for "), F.coalesce(R.text("id"), F.lit("?")))))
+
+
+def apply_material_deletes(spark: SparkSession, tables: Tables, outs: dict[str, str], audit_dir: str) -> DataFrame:
+    """Write 'materials' and 'stock_movements' without the deleted materials, to the folders in ``outs``; one row per request."""
+    t = tables
+    outcome, materials, movements = C.delete_materials(t.api_requests, t.users, t.materials, t.stock_movements)
+    _apply_deletes(spark, t, C.MATERIAL_DELETE, "MATERIAL_DELETED",
+                   {"materials": materials, "stock_movements": movements}, outs, audit_dir)
+    return outcome
+
+
+def apply_customer_deletes(spark: SparkSession, tables: Tables, outs: dict[str, str], audit_dir: str) -> DataFrame:
+    """Write the 'customers' left, and 'projects' and 'transactions' unlinked from the others; one row per request."""
+    t = tables
+    outcome, customers, projects, sales = C.delete_customers(t.api_requests, t.users, t.customers, t.projects, t.transactions)
+    _apply_deletes(spark, t, C.CUSTOMER_DELETE, "CUSTOMER_DELETED",
+                   {"customers": customers, "projects": projects, "transactions": sales}, outs, audit_dir)
+    return outcome
+
+
+def apply_project_deletes(spark: SparkSession, tables: Tables, outs: dict[str, str], audit_dir: str) -> DataFrame:
+    """Write the 'projects' left, and 'transactions' and 'stock_movements' unlinked from the others; one row per request."""
+    t = tables
+    outcome, projects, sales, movements = C.delete_projects(t.api_requests, t.users, t.projects, t.transactions, t.stock_movements)
+    _apply_deletes(spark, t, C.PROJECT_DELETE, "PROJECT_DELETED",
+                   {"projects": projects, "transactions": sales, "stock_movements": movements}, outs, audit_dir)
+    return outcome
 
 
 def post_stock_requests(spark: SparkSession, tables: Tables, outs: dict[str, str], audit_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from steelyard.operators import changes as C
 from steelyard.plans import jobs
 from steelyard.sources.tables import Tables
 
@@ -71,3 +72,44 @@ def test_audit_rows_follow_applied_requests(spark, root_small):
     stock = {r.request_id for r in q.stock_movement_posting(spark, root_small).where("outcome = 'accepted'").collect()}
     logged = {r.request_id for r in rows if r.action in ("STOCK_IN", "STOCK_OUT")}
     assert logged == stock
+
+
+def _shop(spark, root, bodies):
+    """The sample tables with a request log made up for the test: (path, body) by an active administrator."""
+    t = Tables(spark, root)
+    admin = t.users.where("is_active and role = 'System Administrator'").agg(F.min("username")).first()[0]
+    rows = [(i, AS_OF, "198.51.100.7", admin, "POST", path, body) for i, (path, body) in enumerate(bodies, 1)]
+    return t.replace(api_requests=spark.createDataFrame(rows, t.api_requests.schema))
+
+
+def test_customer_and_project_saves_are_stored_and_logged(spark, root_tiny, scratch_dir):
+    d = lambda n: os.path.join(scratch_dir, n)
+    t = _shop(spark, root_tiny, [
+        (C.CUSTOMER_SAVE, '{"name": "Made Up Works"}'), (C.CUSTOMER_SAVE, '{"name": " "}'),
+        (C.PROJECT_SAVE, '{"name": "Made Up Shed", "budget": 10, "progress": 5, "start": "2026-07-01"}')])
+    customers = jobs.apply_customer_saves(spark, t, d("customers"), d("audit"))
+    projects = jobs.apply_project_saves(spark, t, d("projects"), d("audit"))
+    assert customers.count() == t.customers.count() + 1 and customers.where("name = 'Made Up Works'").count() == 1
+    assert projects.count() == t.projects.count() + 1 and projects.where("project_name = 'Made Up Shed'").count() == 1
+    logged = [r.action for r in spark.read.parquet(d("audit")).collect()]
+    assert sorted(logged) == ["CUSTOMER_ADDED", "PROJECT_ADDED"]
+
+
+def test_deletes_are_stored_and_logged(spark, root_tiny, scratch_dir):
+    d = lambda n: os.path.join(scratch_dir, n)
+    t = Tables(spark, root_tiny)
+    customer = t.projects.where("customer_id is not null").join(t.customers, "customer_id").orderBy("customer_id").first()
+    project = t.transactions.join(t.projects.where("project_code is not null"), "project_id").orderBy("project_id").first()
+    t = _shop(spark, root_tiny, [(C.CUSTOMER_DELETE, f'{{"id": "{customer.customer_code}"}}'),
+                                 (C.PROJECT_DELETE, f'{{"id": "{project.project_code}"}}'), (C.MATERIAL_DELETE, '{"id": "MAT-0001"}')])
+    for part, job in (("c", jobs.apply_customer_deletes), ("p", jobs.apply_project_deletes), ("m", jobs.apply_material_deletes)):
+        outs = {n: d(part + n) for n in ("customers", "projects", "transactions", "materials", "stock_movements")}
+        job(spark, t, outs, d("audit"))
+    read = lambda n: spark.read.parquet(d(n))
+    assert read("ccustomers").count() == t.customers.count() - 1
+    assert read("cprojects").count() == t.projects.count() and read("cprojects").where(F.col("customer_id") == customer.customer_id).isEmpty()
+    assert read("pprojects").count() == t.projects.count() - 1
+    assert read("ptransactions").count() == t.transactions.count()
+    assert read("ptransactions").where(F.col("project_id") == project.project_id).isEmpty()
+    assert read("mmaterials").where("material_id = 1").isEmpty() and read("mstock_movements").where("material_id = 1").isEmpty()
+    assert sorted(r.action for r in read("audit").collect()) == ["CUSTOMER_DELETED", "MATERIAL_DELETED", "PROJECT_DELETED"]
