@@ -85,6 +85,10 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.root, name, self.check)
         return self._cache[name]
 
+    def stored(self, name: str) -> DataFrame:
+        """A table with its repeated rows."""
+        return self.overrides[name] if name in self.overrides else read_raw(self.spark, self.root, name, self.check)
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A view of the same tables with some replaced, e.g. after a change job."""
         return Tables(self.spark, self.root, self.check, self._cache,
