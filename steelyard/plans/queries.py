@@ -26,6 +26,7 @@ from ..streaming import ingest as ING
 from ..streaming import ledger as LED
 from ..streaming import lockouts as LK
 from ..streaming import windows as WN
+from . import jobs
 
 # Parameters of the page queries: the inventory search text, the customer
 # status filter and the inventory page shown.
@@ -333,22 +334,12 @@ REPORT_QUERIES = {"inventory": inventory_report, "customer": customer_report,
                   "commission": commission_report, "forecast": forecast_report}
 
 
-def report_export(spark, root, out_dir: str | None = None):
-    """Export every report in every format to a fresh folder; one row per file written."""
+def report_export(spark, root, out_dir: str | None = None, audit_dir: str | None = None):
+    """Export every report in every format to a fresh folder; one row, and one audit row, per file written."""
     use_shop_clock(spark)
     out_dir = out_dir or work_dir(spark)
-    as_of = _as_of(spark, root)
-    rows = []
-    from ..session import materialize
-
-    for key, build in REPORT_QUERIES.items():
-        report = materialize(build(spark, root))
-        for fmt in reports.EXPORT_FORMATS:
-            rows.append(reports.export_report(report, key, fmt, out_dir, as_of))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    built = {key: build(spark, root) for key, build in REPORT_QUERIES.items()}
+    return jobs.export_reports(spark, built, reports.EXPORT_FORMATS, out_dir, audit_dir or f"{out_dir}-audit", _as_of(spark, root))
 
 
 # ---- ingest, quality and access ------------------------------------------------------

@@ -32,3 +32,10 @@ def test_report_strings(spark, root_small):
     assert r.invoice.startswith("TXN-") and r.total.startswith("₱")
     c = q.commission_report(spark, root_small).first()
     assert c.rate.endswith("%") and c.sales.startswith("₱")
+
+
+def test_every_exported_file_has_an_audit_row(spark, root_tiny, scratch_dir):
+    files = q.report_export(spark, root_tiny, f"{scratch_dir}/reports", f"{scratch_dir}/audit")
+    logged = spark.read.parquet(f"{scratch_dir}/audit")
+    assert {r.action for r in logged.collect()} == {"REPORT_EXPORTED"}
+    assert logged.count() == files.count() == len(q.REPORT_QUERIES) * len(reports.EXPORT_FORMATS)
