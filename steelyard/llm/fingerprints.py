@@ -1,61 +1,25 @@
 """Fingerprints of documents by consistent weighted sampling, in Spark expressions alone.
 
-A text's words with their counts are a weighted set. For every word, draws from
-gamma distributions that depend on the word alone give a priority, and the word
-with the first priority is the sample. Two texts have the same sample with a
-chance equal to their generalised Jaccard similarity. Each round deals the words
-into bins and samples every bin, so one pass over the words gives many samples.
+A text's words with their counts are a weighted set. The n-th copy of a word has
+a hash of its own, the same in every text, so two texts share as many copies of a
+word as the smaller count says. The copies are dealt into bins by their hash, and
+the smallest hash of each bin is its sample. Of the bins that either text fills,
+the expected share with equal samples is the generalised Jaccard similarity: the
+sum of the smaller counts over the sum of the larger ones.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
 from steelyard.llm.common import BLANKS, text_of
 
-ROUNDS, BINS = 1, 128
+#: The first bits of a copy's hash name its bin; there are 2 ** BIN_BITS bins.
+BIN_BITS = 7
 #: Documents whose ids agree but for their last part of this size form one group.
 GROUP = 1024
-#: A hash gives three numbers of so many bits.
-_BITS = 21
-
-
-def _number(bits: Column, part: int) -> Column:
-    """One of three numbers from the bits of a hash."""
-    return F.shiftrightunsigned(bits, part * _BITS).bitwiseAND(F.lit((1 << _BITS) - 1))
-
-
-def _gamma(bits: Column) -> Column:
-    """A draw from the gamma distribution of shape 2: minus the logarithm of a product of two uniform numbers."""
-    return F.lit(2 * _BITS * math.log(2)) - F.log((_number(bits, 0) + 0.5) * (_number(bits, 1) + 0.5))
-
-
-def _samples(counted: Column, draw: int) -> Column:
-    """Bin, priority (smallest first) and identity of each word's sample, packed in this order into one number.
-
-    Each step names what the next one needs more than once, as Spark evaluates
-    every mention of an expression inside ``transform`` anew.
-    """
-    hashed = F.transform(counted, lambda w: F.struct(
-        w["word"].alias("word"), w["count"].alias("count"), F.xxhash64(w["word"], F.lit(2 * draw)).alias("bits"),
-        F.xxhash64(w["word"], F.lit(2 * draw + 1)).alias("more")))
-    drawn = F.transform(hashed, lambda w: F.struct(
-        w["word"].alias("word"), w["count"].alias("count"), w["more"].alias("more"), _gamma(w["bits"]).alias("r"),
-        ((_number(w["bits"], 2) + 0.5) / float(1 << _BITS)).alias("shift")))
-    leveled = F.transform(drawn, lambda w: F.struct(
-        w["word"].alias("word"), w["more"].alias("more"), w["r"].alias("r"), w["shift"].alias("shift"),
-        F.when(w["count"] == 1, F.lit(0).cast("long")).otherwise(F.floor(F.log(w["count"]) / w["r"] + w["shift"])).alias("level")))
-
-    def packed(w: Column) -> Column:
-        priority = F.log(_gamma(w["more"])) - w["r"] * (w["level"] - w["shift"] + 1) + 64
-        priority = F.least(F.greatest(priority, F.lit(0.0)), F.lit(127.99)) * float(1 << 18)
-        place = _number(w["more"], 2) % BINS + draw * BINS
-        identity = F.xxhash64(w["word"], w["level"]).bitwiseAND(F.lit((1 << 31) - 1))
-        return F.shiftleft(place, 56).bitwiseOR(F.shiftleft(F.floor(priority), 31)).bitwiseOR(identity)
-
-    return F.transform(leveled, packed)
+#: Bits of a hash that a fingerprint keeps besides the bin.
+_KEPT = 31
 
 
 def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -67,20 +31,21 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     rows = rows.withColumn("_words", F.sort_array(F.transform(words, lambda w: F.xxhash64(w))))
     changes = F.filter(F.transform("_words", lambda w, i: F.when((i == 0) | (F.get("_words", i - 1) != w), i)), lambda i: i.isNotNull())
     rows = rows.withColumn("_starts", changes)
-    counted = F.transform("_starts", lambda at, i: F.struct(
-        F.get("_words", at).alias("word"), (F.coalesce(F.get("_starts", i + 1), F.size("_words")) - at).alias("count")))
-    rows = rows.withColumn("_counted", counted)
-    drawn = F.concat(*(_samples(F.col("_counted"), k) for k in range(ROUNDS)))
-    rows = rows.withColumn("_drawn", F.sort_array(drawn))
-    bin_of = lambda x: F.shiftrightunsigned(x, 56)
+
+    def copies(at: Column, i: Column) -> Column:
+        last = F.coalesce(F.get("_starts", i + 1), F.size("_words")) - 1
+        return F.transform(F.sequence(at, last), lambda place: F.xxhash64(F.get("_words", place), place - at))
+
+    rows = rows.withColumn("_drawn", F.sort_array(F.flatten(F.transform("_starts", copies))))
+    bin_of = lambda x: F.shiftrightunsigned(x, 64 - BIN_BITS)
     best = F.filter("_drawn", lambda x, i: (i == 0) | (bin_of(F.get("_drawn", i - 1)) != bin_of(x)))
-    identity = lambda x: F.shiftleft(bin_of(x), 31).bitwiseOR(x.bitwiseAND(F.lit((1 << 31) - 1)))
-    return rows.withColumn(name, F.transform(best, identity)).drop("_words", "_starts", "_counted", "_drawn")
+    identity = lambda x: F.shiftleft(bin_of(x), _KEPT).bitwiseOR(x.bitwiseAND(F.lit((1 << _KEPT) - 1)))
+    return rows.withColumn(name, F.transform(best, identity)).drop("_words", "_starts", "_drawn")
 
 
 def likeness(one: str, other: str) -> Column:
     """The share of equal samples among the bins that either text fills; 1 for two texts without words."""
-    bins = lambda x: F.transform(x, lambda s: F.shiftrightunsigned(s, 31))
+    bins = lambda x: F.transform(x, lambda s: F.shiftrightunsigned(s, _KEPT))
     filled = F.size(F.array_union(bins(one), bins(other)))
     return F.when(filled == 0, 1.0).otherwise(F.size(F.array_intersect(one, other)) / filled)
 

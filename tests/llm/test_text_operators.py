@@ -129,6 +129,26 @@ def test_fingerprints_follow_similarity(documents):
     assert rows[5]["edited_sha256"] == hashlib.sha256(b"onw").hexdigest()
 
 
+def test_fingerprints_weigh_repeated_words(documents):
+    def text(shared, own, name):
+        return " ".join(["often"] * shared + [f"{name}{i}" for i in range(own)])
+
+    def counts(name, factor):
+        return " ".join(f"w{i}" for i in range(60) for _ in range(1 + (i * factor) % 17)) + f" {name}"
+
+    pairs = [(text(1000, 10, "a"), text(1000, 10, "b")), (text(300, 300, "a"), text(900, 300, "b"))]
+    pairs += [(counts(f"a{k}", k), counts(f"b{k}", k + 3)) for k in range(1, 13)]
+    table = documents([(i, one, other, None) for i, (one, other) in enumerate(pairs)])
+    table = fingerprints.with_fingerprint(fingerprints.with_fingerprint(table, "text", "one"), "lang", "other")
+    found = [r[0] for r in table.orderBy("doc_id").select(fingerprints.likeness("one", "other")).collect()]
+    exact = []
+    for one, other in pairs:
+        a, b = Counter(one.split()), Counter(other.split())
+        exact.append((a & b).total() / (a | b).total())
+    assert exact[0] == pytest.approx(0.98, abs=0.001) and found == pytest.approx(exact, abs=0.15)
+    assert sum(found) / len(found) == pytest.approx(sum(exact) / len(exact), abs=0.03)
+
+
 def test_page_text_leaves_boilerplate_out():
     page = ("<html><head><title>T</title><script>'</p>'</script></head><body><nav><a href=x>Home</a></nav><div class='cookie-notice'>We use cookies"
             "</div><article><h1>A &amp; B</h1><p>First  line<br>goes on.<p>No.</article><div id=comments><p>I liked this text very much indeed."
