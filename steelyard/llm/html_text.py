@@ -23,14 +23,18 @@ HIDDEN = "script|style|noscript|template|svg|iframe|select|textarea|button|title
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = frozenset(("article", "main"))
-BOILERPLATE = frozenset("nav header footer aside form dialog menu head".split())
-#: Words in the class, id or role of an element that holds boilerplate.
+BOILERPLATE = frozenset("nav header footer aside dialog menu head".split())
+#: Elements that hold the page's text whatever surrounds them, and whose names describe the page.
+WHOLE = frozenset(("html", "body", "main"))
+#: Words in the class, id or role of an element that may hold boilerplate.
 HINTS = re.compile(r"\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|login|menu|modal|nav\w*|newsletter|notice|popup|"
                    r"promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:\b|(?=[-_]))")
 _TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)|"
                     r"<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 NEIGHBOUR, SIBLING = 0.3, 0.7
+#: How much an article speaks for content, a hint against it, and the weight of an article's words beside those of other elements.
+ARTICLE, HINT, ARTICLE_WORDS = 4.0, 4.0, 10
 
 
 @dataclass
@@ -42,25 +46,75 @@ class Block:
     leaning: float
     linked: int
 
+    def words(self) -> float:
+        """The number of words outside links."""
+        return (self.text.count(" ") + 1) * max(0.0, 1 - self.linked / len(self.text))
 
-def leaning(tag: str, attributes: str, above: float) -> float:
+
+@dataclass
+class Scope:
+    """A form or an element with a hint in its name, or the page: the scope around it, its cost at most and its words."""
+
+    around: int
+    most: float
+    inside: float = 0.0
+    own: float = 0.0
+    largest: float = 0.0
+    share: float = 0.0
+    cost: float = 0.0
+
+
+def leaning(tag: str, above: float) -> float:
     """How much an element makes its text content (above 0) or boilerplate (below), given the element around it."""
+    if tag in WHOLE:
+        return ARTICLE if tag == "main" else 0.0
     if above < 0 or tag in BOILERPLATE and not (tag == "header" and above > 0):
         return -6.0
-    if any(HINTS.search(value.lower().replace("_", " ")) for value in _NAMED.findall(attributes)):
-        return -6.0
-    return 4.0 if tag in CONTENT else above
+    return ARTICLE if tag in CONTENT else above
+
+
+def hinted(tag: str, attributes: str) -> bool:
+    """Whether an element may hold boilerplate, by its name; a form may also surround a whole page."""
+    return tag not in WHOLE and (tag == "form" or any(HINTS.search(v.lower().replace("_", " ")) for v in _NAMED.findall(attributes)))
+
+
+def weigh_hints(blocks: list[Block], scope_of: list[int], in_article: list[bool], scopes: list[Scope]) -> None:
+    """Take the cost of the hints around each block from its leaning.
+
+    A hint costs less the more of the text around it the element holds: a wrapper of
+    the whole page costs nothing, a box beside the text all. Of several such
+    elements side by side, the one with most words isn't held against the others'.
+    """
+    for block, at, article in zip(blocks, scope_of, in_article):
+        if block.leaning >= 0:
+            scopes[at].inside += block.words()
+            scopes[at].own += block.words() * (ARTICLE_WORDS if article else 1)
+    for scope in reversed(scopes[1:]):
+        around = scopes[scope.around]
+        around.inside += scope.inside
+        around.largest = max(around.largest, scope.inside)
+    for scope in scopes[1:]:
+        around = scopes[scope.around]
+        if scope.most:
+            beside = around.own + (around.largest if around.largest > scope.inside else 0.0)
+            scope.share = max(around.share, min(1.0, beside / scope.inside) if scope.inside else 1.0)
+            scope.cost = around.cost + scope.most * scope.share
+    for block, at in zip(blocks, scope_of):
+        block.leaning -= scopes[at].cost
 
 
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in their order; unclosed and stray tags are tolerated."""
     blocks, parts, linked, in_link = [], [], 0, 0
-    stack, elements, last = [("", 0, 0.0)], 0, 0
+    stack, elements, last = [("", 0, 0.0, 0, False)], 0, 0
+    scopes, scope_of, in_article = [Scope(0, 0.0)], [], []
 
     def close() -> None:
         nonlocal parts, linked
         if text := " ".join(html.unescape("".join(parts)).split()):
             blocks.append(Block(text, stack[-1][1], stack[-1][2], linked))
+            scope_of.append(stack[-1][3])
+            in_article.append(stack[-1][4])
         parts, linked = [], 0
 
     for token in _TOKEN.finditer(page):
@@ -85,9 +139,15 @@ def blocks_of(page: str) -> list[Block]:
             if stack[-1][0] == "p" or stack[-1][0] == tag == "li":
                 stack.pop()
             elements += 1
-            stack.append((tag, elements if tag not in ("p", "li") else stack[-1][1], leaning(tag, token[4], stack[-1][2])))
+            _, element, above, scope, article = stack[-1]
+            article = article or tag in CONTENT
+            if tag == "main" or hinted(tag, token[4]):
+                scopes.append(Scope(scope, 0.0 if tag == "main" else HINT if tag in CONTENT else HINT + max(0.0, above)))
+                scope, article = len(scopes) - 1, tag in CONTENT
+            stack.append((tag, elements if tag not in ("p", "li") else element, leaning(tag, above), scope, article))
     parts.append(page[last:])
     close()
+    weigh_hints(blocks, scope_of, in_article, scopes)
     return blocks
 
 

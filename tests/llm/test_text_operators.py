@@ -157,6 +157,26 @@ def test_page_text_leaves_boilerplate_out():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
 
 
+PROSE = "The mill stands by the river and has ground the valley's corn for two hundred years, as its owners like to tell."
+STORY = f"<h1>The old mill by the river</h1><p>{PROSE}</p><p>{PROSE}</p><h2>Today</h2><p>{PROSE}</p>"
+BESIDE = ("<nav><a href=x>Home</a></nav>", "<div class=sidebar><p>Read our other stories too.</p></div><div id=comments><p>I liked this text very much indeed.</p>"
+          f"<p>{PROSE}</p></div><footer>(c)</footer>")
+
+
+@pytest.mark.parametrize("start, end", [
+    ("<body class='has-sidebar'>", "</body>"), ("<html class='no-cookies'><head><body id=header>", ""), ("<div class='content ad-free'>", "</div>"),
+    ("<article class='post comments-open'>", "</article>"), ("<form id=page>", "</form>"), ("<div class='has-sidebar'><article>", "</article></div>"),
+    ("<div class='with-banner'><div class='content ad-free'>", "</div></div>"), ("<main class='has-sidebar'><div class='no-ads'>", "</div></main>"),
+    ("<div class='widget'><main>", "</main></div>"), ("<main><article class='share-on'>", "</article></main>")])
+def test_page_text_survives_hints_around_it(start, end):
+    expected = "\n\n".join(["The old mill by the river", PROSE, PROSE, "Today", PROSE])
+    before, after = BESIDE
+    assert html_text.main_text(f"{start}{STORY}{end}") == expected
+    assert html_text.main_text(f"{start}{before}{STORY}{after}{end}") == expected
+    if "<body" not in start:
+        assert html_text.main_text(f"{before}{start}{STORY}{end}{after}") == expected
+
+
 def test_cut_is_the_cheapest_labelling():
     import itertools
     import random
