@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from steelyard.llm.common import BLANKS, text_of
 
@@ -12,6 +12,18 @@ STEP = "20000000000000000000"
 TOP = "9223372036854775808"
 
 
+def _normal(text_column: str) -> Column:
+    """The text as it is compared: without blanks, null as empty."""
+    return F.regexp_replace(text_of(text_column), BLANKS, "")
+
+
+def _rank(id_column: str, text_column: str) -> Column:
+    """A row's rank in its group: the longest original text, then the smallest id, has the largest; a null id comes last."""
+    step, top = (F.lit(x).cast("decimal(20,0)") for x in (STEP, TOP))
+    place = F.coalesce(top - F.col(id_column).cast("decimal(20,0)"), F.lit(0))
+    return (F.length(text_of(text_column)).cast("decimal(12,0)") * step + place).cast("decimal(38,0)")
+
+
 def exact_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The group of each document among documents with equal text.
 
@@ -28,12 +40,7 @@ def exact_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     An empty table gives an empty result.
     """
     step, top = (F.lit(x).cast("decimal(20,0)") for x in (STEP, TOP))
-    normal = F.regexp_replace(text_of(text_column), BLANKS, "")
-    place = F.coalesce(top - F.col(id_column).cast("decimal(20,0)"), F.lit(0))
-    rows = documents.select(
-        F.col(id_column), normal.alias("_text"),
-        (F.length(text_of(text_column)).cast("decimal(12,0)") * step + place)
-        .cast("decimal(38,0)").alias("_rank"))
+    rows = documents.select(F.col(id_column), _normal(text_column).alias("_text"), _rank(id_column, text_column).alias("_rank"))
     best = F.max("_rank") % step
     groups = (rows.groupBy(F.md5("_text").alias("_hash"), "_text")
               .agg(F.count("*").alias("group_size"), best.alias("_best"))
@@ -44,3 +51,18 @@ def exact_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     return (keys.join(groups, ["_hash", "text_sha256"])
             .select(id_column, "keep_id", "group_size", F.col(id_column).eqNullSafe(F.col("keep_id")).alias("kept"),
                     "text_sha256"))
+
+
+def without_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Exactly one row of each group of equal texts, with all its columns.
+
+    It is the row that ``exact_groups`` names; of rows that repeat it with the same
+    id, one stays. A row with a null id stays if its group has no other. Rows are
+    known by their text's hash and rank, so neither null nor repeated ids matter.
+    """
+    key = lambda text: F.concat_ws(":", F.sha2(text, 256), F.col("_rank").cast("string"))
+    rows = documents.withColumn("_rank", _rank(id_column, text_column))
+    best = (rows.select(_normal(text_column).alias("_text"), "_rank").groupBy(F.md5("_text").alias("_hash"), "_text")
+            .agg(F.max("_rank").alias("_rank")).select(key(F.col("_text")).alias("_key")))
+    single = rows.withColumn("_key", key(_normal(text_column))).dropDuplicates(["_key"])
+    return single.join(best.hint("merge"), "_key", "left_semi").select(documents.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window as W, functions as F
+from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
 from steelyard.llm.common import WORD, text_of
 from steelyard.session import materialize
@@ -18,8 +18,18 @@ PRIMES = (10**18 + 3, 10**18 + 9)
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the number of words (null text: 0)."""
-    return documents.select("doc_id", "source", F.regexp_count(text_of(), F.lit(WORD)).cast("long").alias("size"))
+    """``doc_id``, ``source`` and ``size``, the number of words (null text: 0), and two keys.
+
+    ``_content`` is equal for rows that repeat each other in all columns; ``_row``
+    tells these apart too. Ids may be null or occur more than once.
+    """
+    return documents.select("doc_id", "source", F.regexp_count(text_of(), F.lit(WORD)).cast("long").alias("size"),
+                            content_key(documents).alias("_content"), F.monotonically_increasing_id().alias("_row"))
+
+
+def content_key(documents: DataFrame) -> Column:
+    """A hash of all columns of a row and of which are null."""
+    return F.xxhash64(*documents.columns, *(F.col(c).isNull() for c in documents.columns))
 
 
 def source_targets(sizes: DataFrame, most: int = MOST_REPEATS) -> DataFrame:
@@ -94,14 +104,14 @@ def lay_out(sizes: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The words each document has in each block of its source.
 
     The documents of a source stand one after the other, part by part
-    (by the hash of the id), and every ``block_words`` words make a block.
+    (by the hash of the id, or of the whole row if that is null), and every ``block_words`` words make a block.
     """
-    parts = sizes.filter("size > 0").withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
+    parts = sizes.filter("size > 0").withColumn("_part", F.pmod(F.xxhash64(F.coalesce("doc_id", "_content")), F.lit(PARTS)))
     totals = parts.groupBy("source", "_part").agg(F.sum("size").alias("_words"))
     ahead = W.partitionBy("source").orderBy("_part").rowsBetween(W.unboundedPreceding, -1)
     totals = totals.select(F.col("source").alias("_source"), F.col("_part").alias("_at"),
                            F.coalesce(F.sum("_words").over(ahead), F.lit(0)).alias("_ahead"))
-    within = W.partitionBy("source", "_part").orderBy("doc_id").rowsBetween(W.unboundedPreceding, 0)
+    within = W.partitionBy("source", "_part").orderBy("doc_id", "_content", "_row").rowsBetween(W.unboundedPreceding, 0)
     placed = (parts.withColumn("_end", F.sum("size").over(within))
               .join(totals, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_at")))
               .withColumn("_end", F.col("_end") + F.col("_ahead")).withColumn("_start", F.col("_end") - F.col("size")))
@@ -109,31 +119,31 @@ def lay_out(sizes: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     high = F.least(F.col("_end"), (F.col("block") + 1) * block_words)
     return (placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("_start") / block_words),
                                                             F.floor((F.col("_end") - 1) / block_words))))
-            .select("doc_id", "source", "block", (low - F.col("_start")).alias("first_word"), (high - low).alias("words")))
+            .select("doc_id", "_content", "_row", "source", "block", (low - F.col("_start")).alias("first_word"), (high - low).alias("words")))
 
 
 def mix_sources(sizes: DataFrame, targets: DataFrame, **options: int) -> DataFrame:
-    """What the mix holds: ``shard``, ``epoch``, ``block``, ``doc_id``, ``first_word``, ``words``.
+    """What the mix holds: ``shard``, ``epoch``, ``block``, ``doc_id``, ``_content``, ``_row``, ``first_word``, ``words``.
 
     ``sizes`` is the result of ``word_counts``, ``targets`` of
     ``source_targets``. Every row is a run of words of one document in one
-    drawn block; a document without words has none. Results depend on the ids,
-    sources and sizes alone, so a rerun gives the same mix.
+    drawn block; a document without words has none. Results depend on the rows'
+    contents alone, so a rerun gives the same mix.
     """
     width = options.get("block_words", BLOCK_WORDS)
     drawn = draw_blocks(targets, **options).select("shard", "epoch", F.col("source").alias("_source"), F.col("block").alias("_block"))
     runs = lay_out(sizes, width)  # neither side has a bounded size, so none may be broadcast
     return (runs.join(drawn.hint("merge"), runs["source"].eqNullSafe(drawn["_source"]) & (runs["block"] == drawn["_block"]))
-            .select("shard", "source", "epoch", "block", "doc_id", "first_word", "words"))
+            .select("shard", "source", "epoch", "block", "doc_id", "_content", "_row", "first_word", "words"))
 
 
 def words_taken(documents: DataFrame) -> DataFrame:
-    """Per document: ``size``, ``source_size``, ``target`` of its source and ``taken`` words."""
+    """Per row: ``size``, ``source_size``, ``target`` of its source and ``taken`` words."""
     sizes = materialize(word_counts(documents))
     targets = materialize(source_targets(sizes))
-    taken = mix_sources(sizes, targets).groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    taken = mix_sources(sizes, targets).groupBy("_row").agg(F.sum("words").alias("taken"))
     named = targets.select(F.col("source").alias("_source"), "source_size", "target")
-    return (sizes.join(named, sizes["source"].eqNullSafe(named["_source"])).join(taken.hint("merge"), "doc_id", "left")
+    return (sizes.join(named, sizes["source"].eqNullSafe(named["_source"])).join(taken.hint("merge"), "_row", "left")
             .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
@@ -144,14 +154,17 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     the words taken in their order (all of them where its blocks were all
     drawn) and the blanks that follow each. ``n_chars``, if there, is counted
     anew. Sources above their target lose words, those below repeat them.
+    Rows that repeat each other take their words apart. Each then meets the runs
+    of all of them, so one result for each row and pass is kept.
     """
     sizes = materialize(word_counts(documents))
     targets = materialize(source_targets(sizes))
-    runs = (mix_sources(sizes, targets).groupBy("doc_id", "epoch")
+    runs = (mix_sources(sizes, targets).groupBy("_content", "_row", F.col("epoch").alias("_epoch"))
             .agg(F.array_sort(F.collect_list(F.struct("first_word", "words"))).alias("_runs"), F.sum("words").alias("_words")))
     parts = F.regexp_extract_all(text_of(), F.lit(f"({WORD}[\\x20\\x09-\\x0D]*)"), F.lit(1))
     cut = F.array_join(F.flatten(F.transform("_runs", lambda r: F.slice("_parts", (r["first_word"] + 1).cast("int"), r["words"].cast("int")))), "")
-    mixed = documents.join(runs, "doc_id").withColumn("_parts", parts)
+    mixed = (documents.withColumn("_content", content_key(documents)).join(runs, "_content")
+             .dropDuplicates(["_content", "_row", "_epoch"]).withColumn("_parts", parts))
     whole = F.size("_parts") == F.col("_words")
     mixed = mixed.withColumn("text", F.when(whole, F.col("text")).otherwise(cut))
     if "n_chars" in documents.columns:

@@ -81,6 +81,22 @@ def test_mixed_documents_keep_columns_and_hold_the_words_taken(documents):
     assert words == {r["doc_id"]: r["taken"] for r in mixing.words_taken(table).collect() if r["taken"]}
 
 
+def test_mix_takes_repeated_rows_and_null_ids_apart(documents):
+    rows = [(i, " ".join(f"n{i}x{j}" for j in range(300)), None, "ab"[i % 2]) for i in range(8)]
+    nameless = [(None, " ".join(f"{name}{j}" for j in range(300)), None, "a") for name in ("p", "q")]
+    table = documents([*rows, rows[1], rows[1], *nameless])
+    taken = mixing.words_taken(table).collect()
+    assert len(taken) == 12 and all(r["taken"] <= 3 * r["size"] for r in taken)
+    words, expected = Counter(), Counter()
+    for r in mixing.mixed_documents(table).collect():
+        own = r["text"].split()
+        assert len(set(own)) == len(own) and len({w.rstrip("0123456789") for w in own}) == 1
+        words[r["doc_id"]] += len(own)
+    for r in taken:
+        expected[r["doc_id"]] += r["taken"]
+    assert words == +expected and words[None]
+
+
 def test_languages_are_told_apart(documents):
     english, german = "the thing that they think ", "ich und nicht auch schön durch "
     table = documents([(i, (english, german)[i % 2] * 5, ("en", "de")[i % 2], None) for i in range(20)])
