@@ -22,8 +22,8 @@ DIMENSIONS = 1024
 ALPHABET = 512
 #: Texts whose vectors are made at once, and their characters at most.
 ROWS, CHARS = 64, 400_000
-#: Documents from which prototypes are learnt, at most: a vector of 1,024 numbers
-#: for each language needs no more.
+#: Documents from which a language's prototype is learnt, at most: a vector of
+#: 1,024 numbers needs no more.
 FIT_DOCUMENTS = 20_000
 UNKNOWN = "und"
 
@@ -73,13 +73,16 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", id_column
           most: int = FIT_DOCUMENTS) -> Profiles:
     """Learn prototypes from documents with a language; rows without one are left out.
 
-    Above ``most`` documents a fixed pseudorandom part of about that many is used.
+    Of a language with more than ``most`` documents a fixed pseudorandom part of about
+    that many is used; of all others every document, so each language has a prototype.
     Without any labelled row there are no prototypes, and every text is unknown.
     """
     rows = labelled.filter(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(id_column).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-    share = min(1.0, most / max(1, rows.count()))
-    part = rows.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)).select("lang", "text")
+    counts = rows.groupBy("lang").agg(F.count("*").alias("documents"))
+    share = F.lit(float(most)) / F.col("documents")
+    part = (rows.join(F.broadcast(counts), "lang").filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30))
+            .select("lang", "text"))
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, total = letter_vectors(), {}

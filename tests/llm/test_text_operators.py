@@ -108,6 +108,12 @@ def test_languages_are_told_apart(documents):
     assert {r[0]["lang"] for r in asked.select(language.identify(F.col("text"), nothing)).collect()} == {"und"}
 
 
+def test_rare_languages_keep_a_prototype(documents):
+    rare = [f"x{i}" for i in range(8)]
+    table = documents([(i, "the thing", "en", None) for i in range(100)] + [(100 + i, f"text {name}", name, None) for i, name in enumerate(rare)])
+    assert language.learn(table, most=10).languages == ["en", *rare]
+
+
 def test_quality_ranks_held_out_texts(documents):
     good, bad = "Plain words make a readable line, as here. ", "BUY!!! $$$ NOW ### "
     table = documents([(good, bad)[i % 2] * (i + 1) for i in range(60)] + [None, ""])
