@@ -95,20 +95,13 @@ class Tables:
                       {**self.overrides, **frames})
 
 
-def load_report(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
-    """Rows read, kept and repeated per table; fails on a schema mismatch.
-
-    Each table is counted in one aggregate pass: the number of rows and the
-    number of distinct keys (an exact distinct count, planned by Spark as a
-    partial and a final aggregation on the key).
-    """
+def load_report(spark: SparkSession, root: str, out_dir: str, names: list[str] | None = None) -> DataFrame:
+    """Rows read, written to ``out_dir`` and left out as repeats per table; fails on a schema mismatch."""
     frames = []
     for name in names or list(RAW_TABLES):
-        schema, _ = RAW_TABLES[name]
-        key = schema.fields[0].name
-        raw = read_raw(spark, root, name)
-        frames.append(raw.agg(F.count(F.lit(1)).alias("rows_read"),
-                              F.count_distinct(key).alias("rows_kept"))
+        written = spark.read.parquet(f"{out_dir}/{name}").select(F.count(F.lit(1))).scalar()
+        frames.append(read_raw(spark, root, name).agg(F.count(F.lit(1)).alias("rows_read"))
+                      .withColumn("rows_kept", written)
                       .select(F.lit(name).alias("table_name"), "rows_read", "rows_kept",
                               (F.col("rows_read") - F.col("rows_kept")).alias("repeats")))
     out = frames[0]
@@ -119,13 +112,14 @@ def load_report(spark: SparkSession, root: str, names: list[str] | None = None)
 
 def ingest_tables(spark: SparkSession, root: str, out_dir: str,
                   names: list[str] | None = None) -> DataFrame:
-    """Write deduplicated typed copies of the tables and a load report.
+    """Write typed copies of the tables, one row per key (the first column), and a load report.
 
     Each table goes to ``out_dir/<name>``; the report goes to
     ``out_dir/_load_report`` and is returned as read back from there.
     """
     names = names or list(RAW_TABLES)
     for name in names:
-        read_table(spark, root, name).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-    load_report(spark, root, names).write.mode("errorifexists").parquet(f"{out_dir}/_load_report")
+        key = RAW_TABLES[name][0].fields[0].name
+        read_raw(spark, root, name).dropDuplicates([key]).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    load_report(spark, root, out_dir, names).write.mode("errorifexists").parquet(f"{out_dir}/_load_report")
     return spark.read.parquet(f"{out_dir}/_load_report")

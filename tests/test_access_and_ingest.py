@@ -47,6 +47,16 @@ def test_ingest_counts_repeats(spark, root_small, scratch_dir):
         assert spark.read.parquet(os.path.join(scratch_dir, name)).count() == r.rows_kept
 
 
+def test_ingest_removes_repeats_from_every_table(spark, root_tiny, scratch_dir):
+    names = ["customers", "materials"]
+    for name in names:
+        rows = read_raw(spark, root_tiny, name)
+        rows.union(rows.limit(3)).write.parquet(os.path.join(scratch_dir, "in", f"{name}.parquet"))
+    out = os.path.join(scratch_dir, "out")
+    for r in ingest_tables(spark, os.path.join(scratch_dir, "in"), out, names).collect():
+        assert r.repeats == 3 and spark.read.parquet(os.path.join(out, r.table_name)).count() == r.rows_kept == r.rows_read - 3
+
+
 def test_schema_mismatch_fails(spark, scratch_dir):
     bad = os.path.join(scratch_dir, "materials.parquet")
     # A made-up materials file whose id column has the wrong type.
