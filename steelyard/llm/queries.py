@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from steelyard.llm import (byte_bpe, exact_dedup, fingerprints, html_text, language, licenses, mixing, quality, similarity_join,
-                           token_files)
+from steelyard.llm import (byte_bpe, collocations, exact_dedup, fingerprints, html_text, language, licenses, mixing, personal_data,
+                           quality, similarity_join, token_files)
 from steelyard.llm.common import held_out, prepare, read_table, tokenizer_file
 from steelyard.session import materialize, work_dir
 
@@ -77,3 +77,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(prepare(spark), folder, "pages")
     return pages.select("page_id", "url", html_text.extract(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: spans of all kinds, and the count and a digest of those whose form alone decides."""
+    kinds = ["email", "ip", "card", "phone"]
+    documents = personal_data.with_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
+    plain = F.filter("spans", lambda s: s["kind"].isin(kinds))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return documents.select("doc_id", *map(count, kinds), F.sha2(personal_data.listed(plain), 256).alias("base_sha256"),
+                            personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words hold together best."""
+    return collocations.collocations(read_table(prepare(spark), folder, "documents"))
