@@ -3,8 +3,8 @@
 Two words that differ by one character share one of any two pairs of letters of the
 first that don't overlap, as a single change can't touch both. So each word is
 looked up by two such pairs only, its pivots, among the rarest pairs of the other
-words, together with all characters on the pivot's side of the change: these stay as
-they are, at their places from the beginning or from the end of the word.
+words, together with the characters that the change leaves as they are, at their places from
+the beginning and from the end of the word.
 """
 
 from __future__ import annotations
@@ -46,14 +46,9 @@ def _pivots(pairs: Column) -> Column:
     return F.aggregate(pairs, start, step, lambda held: F.array(held["best"]["first"], held["best"]["second"]))
 
 
-def _before(word: str, place: Column, size: Column) -> Column:
-    """A key of the characters before a place (from 1), for words of one size."""
-    return F.xxhash64(F.lit("before"), F.substring(word, F.lit(1), place - 1), size)
-
-
-def _after(word: str, place: Column, size: Column) -> Column:
-    """A key of the characters from a place on, for words of one size."""
-    return F.xxhash64(F.lit("after"), F.substring(word, place, F.length(word)), size)
+def _kept(word: str, left: Column, right: Column, size: Column) -> Column:
+    """A key of the first and last characters of a word, for words of one size."""
+    return F.xxhash64(F.left(word, left), F.right(word, right), size)
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -72,15 +67,21 @@ def near_words(words: DataFrame) -> DataFrame:
     last = F.element_at("pairs", PREFIX)
     rare = F.filter("pairs", lambda p: (p["n"] < last["n"]) | ((p["n"] == last["n"]) & (p["pair"] <= last["pair"])))
     words = materialize(ordered.select("word", F.length("word").alias("size"), rare.alias("rare")))
-    # A change before the cut between the pivots leaves the rest with the second one as it is, any other change the part before with the first.
+    # A change after the cut between the pivots leaves the characters up to it, with the first pivot, and also the last two unless it touches these.
+    # A change before the cut does the same from the other end.
+    size, ends = F.col("size"), 2
     first, second = (_pivots(F.array_sort("rare", lambda a, b: a["at"] - b["at"]))[i]["at"] for i in (0, 1))
-    cut = F.greatest(F.least(F.floor(F.col("size") / 2).cast("int") + 1, second), first + 2)
+    cut = F.greatest(F.least(F.floor(size / 2).cast("int"), second - 1), first + 1)
     asked = words.select("word", "size", cut.alias("cut")).select("word", F.explode(F.flatten(F.transform(
-        F.array(*[F.col("size") + change for change in (-1, 0, 1)]), lambda size: F.array(_before("word", F.col("cut"), size), _after("word", F.col("cut"), size))))).alias("key"))
-    low, high = F.array_min(F.transform("rare", lambda p: p["at"])), F.array_max(F.transform("rare", lambda p: p["at"]))
+        F.array(size - 1, size, size + 1), lambda other: F.array(*[_kept("word", left, right, other) for left, right in (
+            (F.col("cut"), F.lit(ends)), (size - ends, F.lit(0)), (F.lit(ends), size - F.col("cut")), (F.lit(0), size - ends))])))).alias("key"))
+    left, right = F.array_min(F.transform("rare", lambda p: p["at"])) + 1, size - F.array_max(F.transform("rare", lambda p: p["at"])) + 1
+    counts = lambda least, most: F.when(least <= most, F.sequence(least, most)).otherwise(F.array().cast("array<int>"))
     held = words.select(F.col("word").alias("near"), F.explode(F.concat(
-        F.transform(F.sequence(low + 2, F.col("size") + 1), lambda i: _before("word", i, F.col("size"))),
-        F.transform(F.sequence(F.lit(1), high), lambda i: _after("word", i, F.col("size"))))).alias("key"))
+        F.transform(counts(left, size - ends), lambda n: _kept("word", n, F.lit(ends), size)),
+        F.transform(counts(F.greatest(left, size - ends - 1), size - ends + 1), lambda n: _kept("word", n, F.lit(0), size)),
+        F.transform(counts(right, size - ends), lambda n: _kept("word", F.lit(ends), n, size)),
+        F.transform(counts(F.greatest(right, size - ends - 1), size - ends + 1), lambda n: _kept("word", F.lit(0), n, size)))).alias("key"))
     found = asked.join(held, "key").filter(F.levenshtein("word", "near", 1) == 1).select("word", "near")
     return found.union(found.select("near", "word")).distinct()
 
