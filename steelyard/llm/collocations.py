@@ -58,6 +58,12 @@ def _prints(words: np.ndarray, sizes: range, language: np.ndarray) -> dict[int,
     return {k: mixed((sums[k:] - sums[:max(0, count - k + 1)]) * back[:max(0, count - k + 1)] + language[:max(0, count - k + 1)] + np.uint64(k)) for k in sizes if k <= count}
 
 
+def marked(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    """Which fingerprints have their bit set in a ``bit_table``."""
+    places = prints & np.uint64(len(table) * 64 - 1)
+    return (table[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1) == 1
+
+
 class RunCounter:
     """Counts the runs of words of several texts at once.
 
@@ -69,10 +75,6 @@ class RunCounter:
     def __init__(self, sizes: range, known: int = 0, table: np.ndarray | None = None, bits: int = 64):
         self.sizes, self.known, self.table, self.mask = sizes, known, table, np.uint64(2**bits - 1)
 
-    def marked(self, prints: np.ndarray) -> np.ndarray:
-        places = prints & np.uint64(len(self.table) * 64 - 1)
-        return (self.table[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1) == 1
-
     def count(self, texts: list[str], languages: list[str], docs: list[int]) -> Iterator[pa.RecordBatch]:
         """Rows of ``_RUNS``: each distinct run with its count and one place, the index of its first word in a text."""
         raw = [t.encode("utf-8", "surrogatepass") for t in texts]
@@ -91,7 +93,7 @@ class RunCounter:
         parts = range(min(self.known or 1, self.sizes[0]), self.sizes[-1] + 1)
         prints = {k: p & self.mask for k, p in _prints(_word_hashes(data, first, length, 21), parts, codes).items()}
         checks = _prints(_word_hashes(data, first, length, 22), self.sizes, codes)
-        whole = self.marked(prints[self.known]) if self.known in prints else None
+        whole = marked(self.table, prints[self.known]) if self.known in prints else None
         for size in self.sizes:
             if size not in prints:
                 continue
@@ -156,8 +158,18 @@ def bit_table(prints: DataFrame) -> np.ndarray:
 
 def _read_words(texts: DataFrame, runs: DataFrame) -> DataFrame:
     """Add the words of each run, from the text with the number ``doc``, joined by spaces."""
-    wanted = runs.groupBy("doc").agg(F.collect_list(F.struct("place", "size")).alias("runs"))
-    held = texts.select("doc", "text").join(wanted, "doc").groupBy("doc").agg(F.first("text").alias("text"), F.first("runs").alias("runs"))
+    wanted = materialize(runs.groupBy("doc").agg(F.collect_list(F.struct("place", "size")).alias("runs")))
+    table = bit_table(wanted.select(F.col("doc").alias("print")))
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The texts that may be wanted, equal ones once for each task."""
+        seen = set()
+        for batch in batches:
+            docs = batch.column("doc").to_pylist()
+            fresh = [i for i in np.flatnonzero(marked(table, batch.column("doc").to_numpy().view(np.uint64))).tolist() if not (docs[i] in seen or seen.add(docs[i]))]
+            yield batch.take(pa.array(fresh, pa.int64()))
+
+    held = texts.select("doc", "text").mapInArrow(chosen, "doc long, text string").join(wanted, "doc").groupBy("doc").agg(F.first("text").alias("text"), F.first("runs").alias("runs"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,14 +190,13 @@ def _counted_by_words(texts: DataFrame, mixed_runs: DataFrame, bits: int) -> Dat
     sizes = {row["size"] for row in mixed_runs.select("size").distinct().collect()}
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = RunCounter(counter.sizes, 1, table, bits)
         for batch in batches:
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
                 words = [word for piece in pieces_of(text) for word in piece]
                 for runs in counter.count([text], [lang], [0]):
                     # Every distinct run is listed once with its count, by fingerprint and check value.
                     size = runs.column("size")[0].as_py()
-                    hit = marks.marked(runs.column("print").to_numpy().view(np.uint64)) if size in sizes else np.zeros(runs.num_rows, bool)
+                    hit = marked(table, runs.column("print").to_numpy().view(np.uint64)) if size in sizes else np.zeros(runs.num_rows, bool)
                     chosen = runs.filter(pa.array(hit))
                     places = chosen.column("place").to_pylist()
                     yield pa.RecordBatch.from_pydict({"lang": chosen.column("lang"), "size": chosen.column("size"), "print": chosen.column("print"),
