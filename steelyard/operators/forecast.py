@@ -126,30 +126,32 @@ class DemandModel:
         return joined.withColumn("predicted", pred).drop("_level", "effect")
 
 
-def _solve(sxx: np.ndarray, sxy: np.ndarray) -> tuple[np.ndarray, int]:
-    """Minimum-norm least-squares slopes from centred cross-products.
+# Shares below which a feature's variation, and one of the directions that scaled
+# features span, count as rounding error.
+_NO_VARIATION, _NO_DIRECTION = 1e-20, 1e-12
 
-    Scaled to a unit diagonal first, so that units don't decide which features
-    count as dependent; among the slopes that fit dependent features equally
+
+def solve_slopes(sxx: np.ndarray, sxy: np.ndarray, raw: np.ndarray) -> tuple[np.ndarray, int]:
+    """Minimum-norm least-squares slopes from centred cross-products, and how many directions the features span.
+
+    Each feature is compared with its own sum of squares ``raw``: one without
+    variation within names gets slope 0, however large the others are. The
+    rest are scaled to a unit diagonal, so that units don't decide which count
+    as dependent; among the slopes that fit dependent features equally
     well, those with the smallest norm in the features' own units are taken.
-    Features with no within-name variation get slope 0.
     """
-    k = len(sxy)
-    diag = np.diag(sxx).copy()
-    keep = diag > 1e-12 * max(1.0, float(diag.max(initial=0.0)))
-    beta = np.zeros(k)
-    rank = 0
-    if keep.any():
-        idx = np.where(keep)[0]
-        d = np.sqrt(diag[idx])
-        a = sxx[np.ix_(idx, idx)] / np.outer(d, d)
-        b = sxy[idx] / d
-        sol, _, rank, _ = np.linalg.lstsq(a, b, rcond=None)
-        values, vectors = np.linalg.eigh(a)
-        free = vectors[:, values <= 1e-12 * values.max()] / d[:, None]
-        slopes = sol / d
-        beta[idx] = slopes - free @ np.linalg.lstsq(free, slopes, rcond=None)[0] if free.size else slopes
-    return beta, int(rank)
+    beta = np.zeros(len(sxy))
+    idx = np.where(np.diag(sxx) > _NO_VARIATION * raw)[0]
+    if not len(idx):
+        return beta, 0
+    d = np.sqrt(np.diag(sxx)[idx])
+    values, vectors = np.linalg.eigh(sxx[np.ix_(idx, idx)] / np.outer(d, d))
+    spanned = values > _NO_DIRECTION * values.max()
+    along = vectors[:, spanned]
+    slopes = along @ (along.T @ (sxy[idx] / d) / values[spanned]) / d
+    free = vectors[:, ~spanned] / d[:, None]
+    beta[idx] = slopes - free @ np.linalg.lstsq(free, slopes, rcond=None)[0] if free.size else slopes
+    return beta, int(spanned.sum())
 
 
 def fit_demand_model(train: DataFrame, min_rows: int = MIN_TRAINING_ROWS,
@@ -170,9 +172,9 @@ def fit_demand_model(train: DataFrame, min_rows: int = MIN_TRAINING_ROWS,
     stats = materialize(stats)
     centred = train.join(stats, "material_name", "inner").select(
         (F.col(y) - F.col("_my")).alias("_y"),
-        *[(F.col(f) - F.col(f"_m_{f}")).alias(f) for f in FEATURES])
+        *[(F.col(f) - F.col(f"_m_{f}")).alias(f) for f in FEATURES], *[F.col(f).alias(f"_r_{f}") for f in FEATURES])
     k = len(FEATURES)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs = [F.count(F.lit(1)).alias("_rows"), *[F.sum(F.col(f"_r_{f}") * F.col(f"_r_{f}")).alias(f"raw_{i}") for i, f in enumerate(FEATURES)]]
     for i in range(k):
         for j in range(i, k):
             aggs.append(F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"xx_{i}_{j}"))
@@ -187,7 +189,7 @@ def fit_demand_model(train: DataFrame, min_rows: int = MIN_TRAINING_ROWS,
         for j in range(i, k):
             sxx[i, j] = sxx[j, i] = float(row[f"xx_{i}_{j}"] or 0.0)
         sxy[i] = float(row[f"xy_{i}"] or 0.0)
-    beta, rank = _solve(sxx, sxy)
+    beta, rank = solve_slopes(sxx, sxy, np.array([float(row[f"raw_{i}"] or 0.0) for i in range(k)]))
     slopes = dict(zip(FEATURES, (float(b) for b in beta)))
     effect = F.col("_my")
     for f in FEATURES:

@@ -18,7 +18,7 @@ from ..operators import changes as C
 from ..operators import forecast as fc
 from ..operators import panel as P
 from ..operators import posting as PO
-from ..operators import quality
+from ..operators import consolidation, quality, replay
 from ..operators.audit import audit_rows
 from ..sources import requests as R
 from ..sources import schemas as S
@@ -167,6 +167,16 @@ def apply_project_deletes(spark: SparkSession, tables: Tables, outs: dict[str, s
     return outcome
 
 
+def consolidate_customers(tables: Tables, outs: dict[str, str]) -> DataFrame:
+    """Write 'customers' without the merged ones, and 'projects' and 'transactions' linked to the masters; one row per customer."""
+    t = tables
+    masters = consolidation.customer_masters(t.customers).where("customer_id = master_id").select("customer_id")
+    t.customers.join(masters, "customer_id", "left_semi").write.mode("errorifexists").parquet(outs["customers"])
+    for name in ("projects", "transactions"):
+        consolidation.relinked(t[name], t.customers).write.mode("errorifexists").parquet(outs[name])
+    return consolidation.customer_consolidation(t.customers, t.projects, t.transactions)
+
+
 def post_stock_requests(spark: SparkSession, tables: Tables, outs: dict[str, str], audit_dir: str) -> DataFrame:
     """Post stock requests and sales; write materials with new stock, append movements and sales.
 
@@ -211,6 +221,16 @@ def post_stock_requests(spark: SparkSession, tables: Tables, outs: dict[str, str
     return stock
 
 
+def replay_change_requests(tables: Tables, outs: dict[str, str], audit_dir: str) -> DataFrame:
+    """Write all five business tables after every change request of the log, and append the audit rows; one row per request."""
+    t = tables
+    done = replay.replay_requests(t.api_requests, t.users, t.materials, t.customers, t.projects)
+    for name, rows in done.tables(t.materials, t.customers, t.projects, t.stock_movements, t.transactions).items():
+        rows.write.mode("errorifexists").parquet(outs[name])
+    append_audit(t.spark, audit_dir, done.audits)
+    return done.outcomes
+
+
 def split_requests(tables: Tables, accepted_dir: str, quarantine_dir: str) -> DataFrame:
     """Write valid write-requests to one folder and invalid ones, with their rule, to another."""
     accepted, quarantined = quality.split_validated(tables.api_requests)

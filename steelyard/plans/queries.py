@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import activity, commissions as comm, dashboard, forecast as fc, inventory as inv
+from ..operators import activity, backtest, commissions as comm, consolidation, dashboard, forecast as fc, history, inventory as inv
 from ..operators import audit as A
 from ..operators import changes as C
-from ..operators import pages, panel, quality, reports
+from ..operators import pages, panel, quality, replay, reports
 from ..operators import posting as PO
 from ..operators.access import access_decisions as _access
 from ..session import use_shop_clock, work_dir
@@ -84,8 +84,33 @@ def project_material_usage(spark, root):
     return inv.project_material_usage(t.stock_movements, t.projects, t.materials)
 
 
+def material_history(spark, root):
+    t = _t(spark, root)
+    return history.material_history(t.materials, t.stock_movements)
+
+
+def stock_status_history(spark, root):
+    t = _t(spark, root)
+    return history.stock_status_history(t.materials, t.stock_movements)
+
+
+def sales_stock_check(spark, root):
+    t = _t(spark, root)
+    return history.sales_stock_check(t.transactions, t.stock_movements, t.materials)
+
+
 # ---- customers, projects, sales, users --------------------------------------
 
+def customer_consolidation(spark, root):
+    t = _t(spark, root)
+    return consolidation.customer_consolidation(t.customers, t.projects, t.transactions)
+
+
+def project_costing(spark, root):
+    t = _t(spark, root)
+    return history.project_costing(t.projects, t.stock_movements, t.materials, t.transactions)
+
+
 def customer_activity(spark, root):
     t = _t(spark, root)
     return pages.customer_activity(t.customers, t.projects, t.transactions)
@@ -265,6 +290,10 @@ def forecast_trend(spark, root):
     return fc.forecast_trend(forecast_run(spark, root).forecasts)
 
 
+def forecast_backtest(spark, root):
+    return backtest.forecast_backtest(monthly_dataset(spark, root))
+
+
 def forecast_vs_actual(spark, root):
     run = forecast_run(spark, root)
     return fc.forecast_vs_actual(run.panel, run.forecasts)
@@ -457,6 +486,12 @@ def project_delete(spark, root):
     return C.delete_projects(_changes(t), t.users, t.projects, t.transactions, t.stock_movements)[0]
 
 
+def request_log_replay(spark, root):
+    """Outcome of every change request when all are applied in one order."""
+    t = _t(spark, root)
+    return replay.replay_requests(_changes(t), t.users, t.materials, t.customers, t.projects).outcomes
+
+
 def audit_events(spark, root):
     """Audit rows of every change job over the request log."""
     t = _t(spark, root)

@@ -81,10 +81,17 @@ def test_split_holds_out_latest_months(spark):
 def test_dependent_features_share_the_smallest_slopes():
     x = np.arange(10.0) - 4.5
     both = np.column_stack([x, 10 * x])
-    slopes, rank = fc._solve(both.T @ both, both.T @ (3 * x))
+    slopes, rank = fc.solve_slopes(both.T @ both, both.T @ (3 * x), (both**2).sum(0))
     assert rank == 1 and np.allclose(slopes, [3 / 101, 30 / 101])
 
 
+def test_small_features_keep_their_slopes_beside_large_ones():
+    draw = np.random.default_rng(4)
+    x = np.column_stack([draw.normal(0, 1e8, 50), draw.normal(0, 0.1, 50), np.zeros(50)])
+    slopes, rank = fc.solve_slopes(x.T @ x, x.T @ (x @ [1e-6, 5, 0]), np.array([*(x[:, :2] ** 2).sum(0), 1e9]))
+    assert rank == 2 and np.allclose(slopes, [1e-6, 5, 0], rtol=1e-6)
+
+
 def test_metrics_skip_zero_actuals_for_mape(spark):
     preds = spark.createDataFrame([(0.0, 5.0), (10.0, 8.0)], "actual double, predicted double").withColumn(
         "error", F.col("predicted") - F.col("actual"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from steelyard.operators import activity, commissions, dashboard, forecast, inventory, pages, panel, reports
+from steelyard.operators import activity, commissions, consolidation, dashboard, forecast, history, inventory, pages, panel, reports
 from steelyard.streaming import windows
 from steelyard.plans import queries as q
 
@@ -22,6 +22,11 @@ CASES = {
     "project_list": (q.project_list, pages.PROJECT_LIST_SQL),
     "project_stats": (q.project_stats, pages.PROJECT_STATS_SQL),
     "transaction_list": (q.transaction_list, pages.TRANSACTION_LIST_SQL),
+    "customer_consolidation": (q.customer_consolidation, consolidation.CUSTOMER_CONSOLIDATION_SQL),
+    "material_history": (q.material_history, history.MATERIAL_HISTORY_SQL),
+    "stock_status_history": (q.stock_status_history, history.STOCK_STATUS_HISTORY_SQL),
+    "project_costing": (q.project_costing, history.PROJECT_COSTING_SQL),
+    "sales_stock_check": (q.sales_stock_check, history.SALES_STOCK_CHECK_SQL),
     "user_directory": (q.user_directory, pages.USER_DIRECTORY_SQL),
     "invoice_totals": (q.invoice_totals, pages.INVOICE_TOTALS_SQL),
     "dashboard_kpis": (q.dashboard_kpis, dashboard.DASHBOARD_KPIS_SQL),
