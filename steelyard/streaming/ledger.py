@@ -5,9 +5,10 @@ state holds its balance and the requests that arrived but whose time the
 watermark has not yet passed; once it has, they are applied in
 (received_at, request_id) order with the no-negative-stock guard, so the
 result does not depend on arrival order within the allowed lateness. A
-request arriving after later ones were applied is reported as 'late'.
-When the input ends, requests still held are decided by the batch fold from
-the last emitted balances (``drain``), so the final table covers every row.
+request arriving after later ones were applied is marked 'late'. When the
+input ends, the batch fold decides the requests still held from the last
+emitted balances, and all requests of materials with late ones anew
+(``drain``), so the final table is that of the batch form in any order.
 """
 
 from __future__ import annotations
@@ -20,13 +21,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions import stock_status
-from ..operators.access import with_decision
+from ..operators import posting as PO
+from ..operators.access import AUTHORISED, with_decision
 from ..operators.posting import SALE, STOCK_IN, STOCK_OUT, guarded_balances
 from ..session import ship_by_value
 from ..sources import requests as R
 from .common import LATENESS, run_available, stream_table
 
 UNKNOWN_KEY = -1
+# Hundredths issued by a request too large for the ledger: more than any stock.
+BEYOND_STOCK = 10**18
 
 EVENT_OUT = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("material_id", T.LongType()),
@@ -42,44 +46,26 @@ STATE = T.StructType([
 
 
 def ledger_events(requests: DataFrame, users: DataFrame, materials: DataFrame) -> DataFrame:
-    """Stock requests and stock-drawing sales as events keyed by material (row by row).
+    """Stock requests and stock-drawing sales as events keyed by material, by the rules of stock and sales posting.
 
     kind 1 receipt, 2 issue, 3 stock request rejected before the balance
     check (reports the balance), 9 stock request with no material.
     """
-    posts = R.posts(requests, STOCK_IN, STOCK_OUT, SALE)
-    d = R.parse_body(with_decision(posts, users).where(F.col("decision") == "allowed"))
-    codes = materials.select(F.col("material_code").alias("_code"), F.col("material_id").alias("_mid_c"),
-                             F.col("current_stock").alias("_open_c"))
-    names = materials.groupBy(F.col("material_name").alias("_name")).agg(
-        F.min_by(F.struct(F.col("material_id").alias("i"), F.col("current_stock").alias("s")),
-                 F.col("material_id")).alias("_m"))
-    d = R.extract(d.withColumn("_obj", R.is_object()), ["itemId", "material", "qty", "price"])
-    d = d.select("*", F.col("_t_itemId").alias("_code_v"), R.x_trimmed("material").alias("_name_v"),
-                 R.x_number_of("qty").alias("_stock_qty"), R.x_number("qty").alias("_sale_qty"),
-                 R.x_number("price").alias("_price"),
-                 (R.x_bad_number("qty") | R.x_bad_number("price")).alias("_bad"))
-    j = d.join(codes, d._code_v == codes._code, "left").join(names, d._name_v == names._name, "left")
-    stock = F.col("path").isin(STOCK_IN, STOCK_OUT)
-    qty = F.col("_stock_qty")
-    stock_pre = (F.when(~F.col("_obj"), F.lit("bad_body"))
-                 .when(F.col("_mid_c").isNull(), F.lit("unknown_material"))
-                 .when(qty.isNull() | (F.round(qty, 2) <= 0), F.lit("bad_quantity")))
-    sale_qty, price = F.col("_sale_qty"), F.col("_price")
-    sale_ok = (F.col("_obj") & (F.col("_name_v") != "") & ~F.col("_bad")
-               & (sale_qty > 0) & (price >= 0) & F.col("_m").isNotNull())
-    mid = F.when(stock, F.col("_mid_c")).otherwise(F.col("_m.i"))
-    kind = (F.when(stock & F.col("_mid_c").isNull(), F.lit(9))
-            .when(stock & stock_pre.isNotNull(), F.lit(3))
-            .when(F.col("path") == STOCK_IN, F.lit(1)).otherwise(F.lit(2)))
-    cents = F.round(F.when(stock, qty).otherwise(sale_qty) * 100, 0).try_cast("long")
-    out = j.where(stock | sale_ok).select(
-        F.coalesce(mid, F.lit(UNKNOWN_KEY)).cast("long").alias("_k"), "request_id", "received_at",
-        mid.cast("long").alias("material_id"), kind.cast("int").alias("kind"),
-        F.when(kind.isin(1, 2), cents).alias("cents"),
-        F.round(F.when(stock, F.col("_open_c")).otherwise(F.col("_m.s")) * 100, 0).cast("long").alias("opening_cents"),
-        F.when(stock, stock_pre).alias("pre"), stock.alias("is_stock"))
-    return out
+    decided = with_decision(R.posts(requests, STOCK_IN, STOCK_OUT, SALE), users).where(F.col("decision") == "allowed")
+    allowed = decided.select(*requests.columns, F.lit(True).alias(AUTHORISED))
+    stock = PO.stock_requests(allowed, users, materials).select(
+        "request_id", "received_at", "material_id", "movement_type", "quantity", F.col("pre_outcome").alias("pre"), F.lit(True).alias("is_stock"))
+    names = materials.groupBy("material_name").agg(F.min("material_id").alias("material_id"))
+    sales = (PO.parsed_sales(PO.allowed_requests(allowed, users, SALE)).join(names, "material_name")
+             .where(F.col("pre_outcome").isNull() & ~PO.unstorable())
+             .select("request_id", "received_at", "material_id", F.lit("ISSUANCE").alias("movement_type"), "quantity",
+                     F.lit(None).cast("string").alias("pre"), F.lit(False).alias("is_stock")))
+    kind = (F.when(F.col("material_id").isNull(), 9).when(F.col("pre").isNotNull(), 3)
+            .when(F.col("movement_type") == "RECEIPT", 1).otherwise(2))
+    opening = materials.select("material_id", (F.col("current_stock") * 100).cast("long").alias("opening_cents"))
+    return stock.unionByName(sales).join(opening, "material_id", "left").select(
+        F.coalesce("material_id", F.lit(UNKNOWN_KEY)).cast("long").alias("_k"), "request_id", "received_at", "material_id", kind.alias("kind"),
+        F.when(kind.isin(1, 2), F.coalesce((F.col("quantity") * 100).cast("long"), F.lit(BEYOND_STOCK))).alias("cents"), "opening_cents", "pre", "is_stock")
 
 
 def _apply(key, pdfs, state):
@@ -167,12 +153,20 @@ def _final(decided: DataFrame) -> DataFrame:
 
 
 def drain(decided: DataFrame, all_events: DataFrame, materials: DataFrame) -> DataFrame:
-    """Decide the events the stream still holds, from the last emitted balances."""
+    """Decide the events the stream still holds, from the last emitted balances.
+
+    A material with an event that came after later ones were applied is
+    decided anew from its opening stock, as every later balance may differ.
+    """
     d = _final(decided).where(F.col("outcome") != "late")
+    order = F.struct("received_at", "request_id")
     last = (d.where(F.col("material_id").isNotNull() & F.col("balance_cents").isNotNull())
-            .groupBy("material_id").agg(F.max_by("balance_cents", F.struct("received_at", "request_id")).alias("_b")))
+            .groupBy("material_id").agg(F.max_by("balance_cents", order).alias("_b"), F.max(order).alias("_at")))
+    late = (all_events.join(d.select("request_id"), "request_id", "left_anti").join(last, "material_id")
+            .where(order < F.col("_at")).select("material_id").distinct())
+    d, last = d.join(late, "material_id", "left_anti").select(d.columns), last.join(late, "material_id", "left_anti")
     openings = materials.select("material_id", "current_stock").join(last, "material_id", "left").select(
-        "material_id", F.coalesce((F.col("_b") / 100).cast("decimal(12,2)"), F.col("current_stock")).alias("current_stock"))
+        "material_id", F.when(F.col("_b").isNotNull(), (F.col("_b") / 100).cast("decimal(14,2)")).otherwise(F.col("current_stock")).alias("current_stock"))
     rest = all_events.join(d.select("request_id"), "request_id", "left_anti")
     unknown = rest.where(F.col("kind") == 9).select(
         "request_id", F.lit(None).cast("long").alias("material_id"), F.col("pre").alias("outcome"),
@@ -180,7 +174,7 @@ def drain(decided: DataFrame, all_events: DataFrame, materials: DataFrame) -> Da
     moves = rest.where(F.col("kind") != 9).select(
         "request_id", "received_at", "material_id",
         F.when(F.col("kind") == 1, "RECEIPT").when(F.col("kind") == 2, "ISSUANCE").alias("movement_type"),
-        (F.col("cents") / 100).cast("decimal(12,2)").alias("quantity"), "pre", "is_stock")
+        (F.col("cents") / 100).try_cast("decimal(12,2)").alias("quantity"), "pre", "is_stock")
     folded = guarded_balances(openings, moves.drop("pre", "is_stock"))
     decided_rest = moves.select("request_id", "pre", "is_stock").join(folded, "request_id").select(
         "request_id", "material_id", F.coalesce("pre", "outcome").alias("outcome"),

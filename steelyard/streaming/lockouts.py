@@ -204,7 +204,8 @@ def stream_lockouts(spark, source: str, users: DataFrame, sink: str, checkpoint:
     """Run the lockout stream over everything available, then return every attempt's outcome.
 
     Attempts the stream still holds when the input ends are replayed in
-    batch from each account's last emitted state.
+    batch from each account's last emitted state. An account with an attempt
+    that came after later ones were decided is replayed from its start.
     """
     from .common import LATENESS, run_available, stream_table
 
@@ -217,12 +218,15 @@ def stream_lockouts(spark, source: str, users: DataFrame, sink: str, checkpoint:
     decided = emitted.groupBy("attempt_id").agg(F.min_by(F.struct(*[c for c in STREAM_OUT.names if c != "attempt_id"]),
                                                          rank).alias("r")).select("attempt_id", "r.*")
     decided = decided.where(F.col("outcome") != "late")
-    static = spark.read.schema(src.schema).parquet(source).distinct()
-    rest = static.join(decided.select("attempt_id"), "attempt_id", "left_anti")
+    static = spark.read.schema(src.schema).parquet(source).distinct().withColumn("username", R.strip(F.col("username")))
+    order = F.struct("attempted_at", "attempt_id")
     last = (decided.where(F.col("outcome") != "unknown").groupBy("username")
-            .agg(F.max_by(F.struct("failed_count", "locked_until"), F.struct("attempted_at", "attempt_id")).alias("s"))
-            .select("username", "s.failed_count", "s.locked_until"))
-    tail = login_lockouts(rest, users, openings=last)
+            .agg(F.max_by(F.struct("failed_count", "locked_until"), order).alias("s"), F.max(order).alias("_at")))
+    late = (static.join(decided.select("attempt_id"), "attempt_id", "left_anti").join(last, "username")
+            .where(order < F.col("_at")).select("username").distinct())
+    decided, last = decided.join(late, "username", "left_anti"), last.join(late, "username", "left_anti")
+    rest = static.join(decided.select("attempt_id"), "attempt_id", "left_anti")
+    tail = login_lockouts(rest, users, openings=last.select("username", "s.failed_count", "s.locked_until"))
     return decided.select(*OUT.names).unionByName(tail)
 
 

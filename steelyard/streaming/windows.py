@@ -113,7 +113,8 @@ def stream_sessions(spark, source: str, sink: str, checkpoint: str, lateness: st
 
     Requests are de-duplicated within the watermark; sessions still open when
     the input ends are built in batch from each user's requests after the
-    end of their last emitted session.
+    end of their last emitted session. A user whose emitted sessions count
+    fewer requests than there are had late ones, and gets all sessions anew.
     """
     from .common import LATENESS, run_available, stream_table
 
@@ -127,11 +128,14 @@ def stream_sessions(spark, source: str, sink: str, checkpoint: str, lateness: st
     run_available(s.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
     emitted = spark.read.schema("username string, session_start timestamp, session_end timestamp, "
                                 "requests bigint").parquet(sink).distinct()
-    static = spark.read.schema(src.schema).parquet(source).distinct()
-    last = emitted.groupBy("username").agg(F.max("session_end").alias("_end"))
-    rest = (static.where(F.col("username").isNotNull()).join(last, "username", "left")
-            .where(F.col("_end").isNull() | (F.col("received_at") > F.col("_end"))).drop("_end"))
-    return emitted.unionByName(idle_sessions(rest, gap))
+    static = spark.read.schema(src.schema).parquet(source).distinct().where(F.col("username").isNotNull())
+    last = emitted.groupBy("username").agg(F.max("session_end").alias("_end"), F.sum("requests").alias("_counted"))
+    placed = static.join(last, "username", "left")
+    late = (placed.where(F.col("received_at") <= F.col("_end")).groupBy("username")
+            .agg((F.count(F.lit(1)) != F.max("_counted")).alias("_late")).where("_late"))
+    rest = (placed.join(late, "username", "left")
+            .where(F.col("_late").isNotNull() | F.col("_end").isNull() | (F.col("received_at") > F.col("_end"))))
+    return emitted.join(late, "username", "left_anti").unionByName(idle_sessions(rest.select(static.columns), gap))
 
 
 # DuckDB statements stating the batch results over the raw request log.
