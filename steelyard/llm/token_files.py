@@ -9,6 +9,7 @@ is thus row ``i % SEQUENCES`` of batch ``i // SEQUENCES``.
 
 from __future__ import annotations
 
+import functools
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -24,17 +25,14 @@ from steelyard.session import materialize
 
 LENGTH, SEQUENCES = 1024, 256
 END = 1
-CACHED_WORDS, CACHED_CHARS = 500_000, 64
+CACHED_WORDS, CACHED_BYTES = 500_000, 64
 #: A character that is a token of its own between blanks, and the words between such marks in one text.
 MARK, TOGETHER = "\x01", 1000
-#: Marks that the tokenizer always parts from a letter before them.
+#: Marks that the tokenizer always parts from a letter before them, unless that letter's lower case ends in a combining dot, which joins them.
 AFTER_LETTERS = [ord(c) for c in ".,;:!?)-$%#\""]
+DOTTED = ord("İ")
 SCHEMA = pa.schema([("ids", pa.list_(pa.uint16(), LENGTH)), ("mask", pa.list_(pa.bool_(), LENGTH)),
                     ("doc_ids", pa.list_(pa.int64())), ("doc_ends", pa.list_(pa.int32()))])
-#: Ids of words met so far by this process, by tokenizer file.
-_KNOWN: dict[int, dict[str, bytes]] = {}
-
-
 class WordTokenizer:
     """Encodes texts with a lower-casing tokenizer that never joins characters across white space, each new word once."""
 
@@ -42,11 +40,11 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known = _KNOWN.setdefault(zlib.crc32(definition.encode()), {})
+        self.known: dict[bytes, bytes] = {}  # ids of pieces met so far: a word with the blanks after it
 
     def new_words(self, words: list[str]) -> dict[str, bytes]:
         """The ids of each word, as bytes; many words go through the tokenizer as one text with a mark between them."""
-        encode = lambda text: np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint16)
+        encode = lambda text: np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint16)
         mark, found = encode(MARK)[0], {w: encode(w).tobytes() for w in words if MARK in w}
         plain = [w for w in words if MARK not in w]
         for i in range(0, len(plain), TOGETHER):
@@ -56,6 +54,13 @@ class WordTokenizer:
             found.update((w, ids[a:b].tobytes()) for w, a, b in zip(some, [0, *(e + 1 for e in ends)], ends, strict=False))
         return found
 
+    def new_pieces(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of each piece, as bytes."""
+        words = [piece.decode("utf-8", "surrogatepass").strip(f" {WHITE_SPACE}") for piece in pieces]
+        words = [w.lower() if w.isascii() and "|" not in w else w for w in words]  # as the tokenizer does, but for its special tokens
+        found = self.new_words(list(set(words)))
+        return {piece: found[word] for piece, word in zip(pieces, words)}
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, with the end id after them."""
         if len(self.known) > CACHED_WORDS:
@@ -64,18 +69,22 @@ class WordTokenizer:
         letter = classes()[points] > BLANK
         starts = letter & ~np.concatenate(([False], letter[:-1]))
         starts[bounds[:-1][np.diff(bounds) > 0]] = True
-        starts[1:] |= np.isin(points[1:], AFTER_LETTERS) & (classes()[points[:-1]] == LETTER)
+        starts[1:] |= np.isin(points[1:], AFTER_LETTERS) & (classes()[points[:-1]] == LETTER) & (points[:-1] != DOTTED)
         starts = np.flatnonzero(starts)
-        pieces, index = distinct_pieces(whole, points, starts)  # each is a word and the blanks after it
-        words = [piece.decode().strip(f" {WHITE_SPACE}") for piece in pieces]
-        words = [w.lower() if w.isascii() and "|" not in w else w for w in words]  # as the tokenizer does, but for its special tokens
-        found = self.new_words(list({w for w in words if w not in self.known}))
-        ids, counts = in_order([self.known[w] if w in self.known else found[w] for w in words], index, np.uint16)
-        self.known.update((w, ids) for w, ids in found.items() if len(w) <= CACHED_CHARS)
+        pieces, index = distinct_pieces(whole, points, starts)
+        found = self.new_pieces([piece for piece in pieces if piece not in self.known])
+        ids, counts = in_order([found[piece] if piece in found else self.known[piece] for piece in pieces], index, np.uint16)
+        self.known.update((piece, ids) for piece, ids in found.items() if len(piece) <= CACHED_BYTES)
         ends = counts[np.searchsorted(starts, bounds)].tolist()
         return [np.append(ids[a:b], np.uint16(END)) for a, b in zip(ends, ends[1:])]
 
 
+@functools.lru_cache(maxsize=2)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of a definition, made once for each process, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(definition)
+
+
 class SequenceFile:
     """Packs documents into sequences and writes them batch by batch."""
 
@@ -119,7 +128,7 @@ def write_tokens(documents: DataFrame, definition: str, folder: str) -> DataFram
     Null texts are empty and have only the end id; a null ``doc_id`` comes first.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, place = WordTokenizer(definition), TaskContext.get().partitionId()
+        tokenizer, place = word_tokenizer(definition), TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         path, total = f"{root}/{place:06d}.arrow", 0
