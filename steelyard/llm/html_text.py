@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,11 +28,16 @@ BOILERPLATE = frozenset("nav header footer aside dialog menu head".split())
 WHOLE = frozenset(("html", "body", "main"))
 #: Words in the class, id or role of an element that may hold boilerplate.
 HINTS = re.compile(r"\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|login|menu|modal|nav\w*|newsletter|notice|popup|"
-                   r"promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:\b|(?=[-_]))")
-_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)|"
-                    r"<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
+                   r"promo\w*|feedback|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:\b|(?=[-_]))")
+_ATTRIBUTES = r"""(?:"[^"]*+"|'[^']*+'|[^'">]++)*+"""
+_COMMENT = r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+_TAG = re.compile(rf"{_COMMENT}|<({HIDDEN})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(>)?", re.S | re.I)
+#: Tags of pages with a quote or a tag that never ends: each tag goes up to the next angle bracket.
+_LOOSE_TAG = re.compile(rf"{_COMMENT}|<({HIDDEN})\b[^<>]*+>?.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)([^<>]*+)(>?)", re.S | re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 NEIGHBOUR, SIBLING = 0.3, 0.7
+#: What speaks for a block of a page that has short texts only: more than its two neighbours can hold against it.
+SHORT = 0.7
 #: How much an article speaks for content, a hint against it, and the weight of an article's words beside those of other elements.
 ARTICLE, HINT, ARTICLE_WORDS = 4.0, 4.0, 10
 
@@ -103,11 +108,23 @@ def weigh_hints(blocks: list[Block], scope_of: list[int], in_article: list[bool]
         block.leaning -= scopes[at].cost
 
 
+def tags_of(page: str) -> Iterator[re.Match]:
+    """The tags and comments of a page, in one pass: after the first tag without an end, all others are read loosely."""
+    at, pattern = 0, _TAG
+    while token := pattern.search(page, at):
+        if token[3] and token[5] is None:
+            pattern = _LOOSE_TAG
+            at = token.start()
+            continue
+        yield token
+        at = token.end()
+
+
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in their order; unclosed and stray tags are tolerated."""
     blocks, parts, linked, in_link = [], [], 0, 0
     stack, elements, last = [("", 0, 0.0, 0, False)], 0, 0
-    scopes, scope_of, in_article = [Scope(0, 0.0)], [], []
+    scopes, scope_of, in_article, opened = [Scope(0, 0.0)], [], [], Counter()
 
     def close() -> None:
         nonlocal parts, linked
@@ -117,7 +134,7 @@ def blocks_of(page: str) -> list[Block]:
             in_article.append(stack[-1][4])
         parts, linked = [], 0
 
-    for token in _TOKEN.finditer(page):
+    for token in tags_of(page):
         between, last = page[last:token.start()], token.end()
         parts.append(between)
         linked += len(between) * bool(in_link)
@@ -132,12 +149,15 @@ def blocks_of(page: str) -> list[Block]:
             continue
         close()
         if token[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            while opened[tag]:
+                ended = stack.pop()[0]
+                opened[ended] -= 1
+                if ended == tag:
+                    break
         elif tag not in EMPTY:
             if stack[-1][0] == "p" or stack[-1][0] == tag == "li":
-                stack.pop()
+                opened[stack.pop()[0]] -= 1
+            opened[tag] += 1
             elements += 1
             _, element, above, scope, article = stack[-1]
             article = article or tag in CONTENT
@@ -151,10 +171,10 @@ def blocks_of(page: str) -> list[Block]:
     return blocks
 
 
-def evidence(block: Block) -> float:
-    """What speaks for content, minus what speaks for boilerplate, for a block alone."""
+def evidence(block: Block, short: bool = False) -> float:
+    """What speaks for content, minus what speaks for boilerplate, for a block alone; on a ``short`` page its length says nothing."""
     words = block.text.count(" ") + 1
-    return block.leaning + min(2.0, words / 10) - 0.5 - 3.0 * min(1.0, block.linked / len(block.text))
+    return block.leaning + (SHORT if short else min(2.0, words / 10) - 0.5) - 3.0 * min(1.0, block.linked / len(block.text))
 
 
 def minimum_cut(own: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -180,33 +200,51 @@ def minimum_cut(own: list[float], edges: list[tuple[int, int, float]]) -> list[b
                 todo.append(j)
     free = [i for i in range(n) if side[i] is None]
     left = {i: abs(own[i]) for i in free}  # capacity still open from the source or to the sink
+    arcs = {i: list(near[i]) for i in free}
     while True:
-        came = {i: i for i in free if own[i] > 0 and left[i] > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
+        # Every round sends all flow that the shortest open paths can take.
+        sources = [i for i in free if own[i] > 0 and left[i] > 1e-9]
+        level, queue, reached = dict.fromkeys(sources, 0), deque(sources), False
+        while queue:
             i = queue.popleft()
-            for j, c in near[i].items():
-                if c > 1e-9 and j not in came:
-                    came[j] = i
-                    if own[j] < 0 and left[j] > 1e-9:
-                        end = j
-                        break
+            reached |= own[i] < 0 and left[i] > 1e-9
+            for j in arcs[i]:
+                if near[i][j] > 1e-9 and j not in level:
+                    level[j] = level[i] + 1
                     queue.append(j)
-        if end is None:
-            return [i in came if s is None else s for i, s in enumerate(side)]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(left[end], left[path[-1]], *(near[b][a] for a, b in zip(path, path[1:])))
-        left[end] -= flow
-        left[path[-1]] -= flow
-        for a, b in zip(path, path[1:]):
-            near[b][a] -= flow
-            near[a][b] += flow
+        if not reached:
+            return [i in level if s is None else s for i, s in enumerate(side)]
+        tried = dict.fromkeys(level, 0)
+        for source in sources:
+            path = [source]
+            while path and left[source] > 1e-9:
+                i = path[-1]
+                if own[i] < 0 and left[i] > 1e-9:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(left[source], left[i], *(near[a][b] for a, b in steps))
+                    left[source] -= flow
+                    left[i] -= flow
+                    for a, b in steps:
+                        near[a][b] -= flow
+                        near[b][a] += flow
+                    path = [source]
+                    continue
+                while tried[i] < len(arcs[i]) and not (near[i][arcs[i][tried[i]]] > 1e-9 and level.get(arcs[i][tried[i]]) == level[i] + 1):
+                    tried[i] += 1
+                if tried[i] < len(arcs[i]):
+                    path.append(arcs[i][tried[i]])
+                else:
+                    path.pop()
+                    if path:
+                        tried[path[-1]] += 1
 
 
 def main_text(page: str | None) -> str:
-    """The content blocks of a page, joined by empty lines; empty for null or a page without content."""
+    """The content blocks of a page, joined by empty lines; empty for null or a page without content.
+
+    A page with short texts only, such as opening hours, would have none by their
+    length, so it is judged again without it.
+    """
     blocks, seen, edges = blocks_of(page or ""), {}, []
     for i, block in enumerate(blocks):
         if i:
@@ -215,6 +253,8 @@ def main_text(page: str | None) -> str:
             edges.append((seen[block.element], i, SIBLING))
         seen[block.element] = i
     kept = minimum_cut([evidence(b) for b in blocks], edges)
+    if not any(kept):
+        kept = minimum_cut([evidence(b, short=True) for b in blocks], edges)
     return "\n\n".join(b.text for b, content in zip(blocks, kept) if content)
 
 
