@@ -6,6 +6,7 @@ import functools
 import os
 import shutil
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -51,6 +52,20 @@ def held_out(column: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(column).cast("string")) % 5 == 0, F.lit(False))
 
 
+def keeps_columns(operate: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Lets an operator that returns rows with their columns use names with a leading underscore, even if the table has them too."""
+
+    @functools.wraps(operate)
+    def apart(documents: DataFrame, *args, **options) -> DataFrame:
+        prefix = "own"
+        while any(name.startswith(prefix) for name in documents.columns):
+            prefix += "_"
+        names = {name: prefix + name for name in documents.columns if name.startswith("_")}
+        return operate(documents.withColumnsRenamed(names), *args, **options).withColumnsRenamed({new: old for old, new in names.items()})
+
+    return apart
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default ``$TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

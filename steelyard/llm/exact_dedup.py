@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from steelyard.llm.common import BLANKS, text_of
+from steelyard.llm.common import keeps_columns, BLANKS, text_of
 
 #: One group's best row as one number, so that Spark can keep it in a hash table
 #: and sum groups up before the shuffle: length * STEP + (TOP - id).
@@ -53,6 +53,7 @@ def exact_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
                     "text_sha256"))
 
 
+@keeps_columns
 def without_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Exactly one row of each group of equal texts, with all its columns.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
-from steelyard.llm.common import WORD, text_of
+from steelyard.llm.common import WORD, keeps_columns, text_of
 from steelyard.session import materialize
 
 BLOCK_WORDS = 256
@@ -147,6 +147,7 @@ def words_taken(documents: DataFrame) -> DataFrame:
             .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
+@keeps_columns
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The documents as the mix takes them, with their columns unchanged.
 

@@ -37,7 +37,8 @@ def statistics(texts: list[str]) -> np.ndarray:
     hashes, ends = word_hashes(texts)
     words = np.maximum(np.diff(ends), 1)
     distinct = np.array([len(np.unique(hashes[a:b])) for a, b in zip(ends, ends[1:])])
-    again = np.bincount(np.repeat(np.arange(n), np.diff(ends))[1:][hashes[1:] == hashes[:-1]], minlength=n)
+    text = np.repeat(np.arange(n), np.diff(ends))
+    again = np.bincount(text[1:][(hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])], minlength=n)
     return np.column_stack([
         np.log1p(np.diff(ends)), letters / size, share(upper != points) / np.maximum(letters, 1), share(kind == NUMBER) / size,
         share(prose) / size, share((kind == OTHER) & ~prose) / size, share(points == ord("\n")) / size, letters / words / 10,
@@ -97,7 +98,7 @@ def rising(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def learn(rows: DataFrame) -> QualityModel:
-    """Fit a model to all ``rows`` (``stats``, ``label`` 0 or 1); without any, every score is 0.5.
+    """Fit a model to all ``rows`` (``stats``, ``label`` 0 or 1); without any, every score is 0.5. A text with two labels counts twice.
 
     Each task adds up the products of its features, and only these sums, whose
     size is fixed, reach the driver. The calibration uses the labels' means in
