@@ -33,6 +33,12 @@ AFTER_LETTERS = [ord(c) for c in ".,;:!?)-$%#\""]
 DOTTED = ord("İ")
 SCHEMA = pa.schema([("ids", pa.list_(pa.uint16(), LENGTH)), ("mask", pa.list_(pa.bool_(), LENGTH)),
                     ("doc_ids", pa.list_(pa.int64())), ("doc_ends", pa.list_(pa.int32()))])
+def cut(words: list[str], ids: np.ndarray, starts: list[int], ends: list[int]) -> Iterator[tuple[str, bytes]]:
+    """Each word with its part of the ids, as bytes."""
+    raw, width = ids.tobytes(), ids.itemsize
+    return ((word, raw[a * width:b * width]) for word, a, b in zip(words, starts, ends))
+
+
 class WordTokenizer:
     """Encodes texts with a lower-casing tokenizer that never joins characters across white space, each new word once."""
 
@@ -41,17 +47,38 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}  # ids of pieces met so far: a word with the blanks after it
+        last, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if last and token.endswith(last)]] = True
+
+    def ids_of(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint16)
 
     def new_words(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of each word, as bytes; many words go through the tokenizer as one text with a mark between them."""
-        encode = lambda text: np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint16)
-        mark, found = encode(MARK)[0], {w: encode(w).tobytes() for w in words if MARK in w}
-        plain = [w for w in words if MARK not in w]
-        for i in range(0, len(plain), TOGETHER):
-            some = plain[i:i + TOGETHER]
-            ids = encode(f" {MARK} ".join([*some, ""]))
+        """The ids of each word, as bytes; many words go through the tokenizer as one text.
+
+        A word of letters only is one word to the tokenizer too, so its last id tells
+        its end. Between other words stands a mark.
+        """
+        found = {w: self.ids_of(w).tobytes() for w in words if MARK in w}
+        letters, others = [], []
+        for word in words:
+            if word not in found:
+                (letters if word.isalpha() and chr(DOTTED) not in word else others).append(word)
+        for i in range(0, len(letters), TOGETHER):
+            some = letters[i:i + TOGETHER]
+            ids = self.ids_of(" ".join(some))
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(some):
+                found.update(cut(some, ids, [0, *ends[:-1].tolist()], ends.tolist()))
+            else:
+                others += some
+        mark = self.ids_of(MARK)[0]
+        for i in range(0, len(others), TOGETHER):
+            some = others[i:i + TOGETHER]
+            ids = self.ids_of(f" {MARK} ".join([*some, ""]))
             ends = np.flatnonzero(ids == mark).tolist()
-            found.update((w, ids[a:b].tobytes()) for w, a, b in zip(some, [0, *(e + 1 for e in ends)], ends, strict=False))
+            found.update(cut(some, ids, [0, *(e + 1 for e in ends)], ends))
         return found
 
     def new_pieces(self, pieces: list[bytes]) -> dict[bytes, bytes]:
@@ -66,15 +93,20 @@ class WordTokenizer:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         whole, points, bounds = joined(texts)
-        letter = classes()[points] > BLANK
+        kind = classes()[points]
+        letter = kind > BLANK
         starts = letter & ~np.concatenate(([False], letter[:-1]))
         starts[bounds[:-1][np.diff(bounds) > 0]] = True
-        starts[1:] |= np.isin(points[1:], AFTER_LETTERS) & (classes()[points[:-1]] == LETTER) & (points[:-1] != DOTTED)
+        marks = np.flatnonzero((points[1:] < 64) & letter[1:]) + 1  # few, so the costly tests are left to them
+        marks = marks[np.isin(points[marks], AFTER_LETTERS)]
+        starts[marks[(kind[marks - 1] == LETTER) & (points[marks - 1] != DOTTED)]] = True
         starts = np.flatnonzero(starts)
         pieces, index = distinct_pieces(whole, points, starts)
         found = self.new_pieces([piece for piece in pieces if piece not in self.known])
-        ids, counts = in_order([found[piece] if piece in found else self.known[piece] for piece in pieces], index, np.uint16)
-        self.known.update((piece, ids) for piece, ids in found.items() if len(piece) <= CACHED_BYTES)
+        self.known.update(found)
+        ids, counts = in_order(list(map(self.known.__getitem__, pieces)), index, np.uint16)
+        for piece in [piece for piece in found if len(piece) > CACHED_BYTES]:
+            del self.known[piece]
         ends = counts[np.searchsorted(starts, bounds)].tolist()
         return [np.append(ids[a:b], np.uint16(END)) for a, b in zip(ends, ends[1:])]
 
