@@ -54,7 +54,7 @@ def distinct_pieces(whole: str, points: np.ndarray, starts: np.ndarray) -> tuple
     places = np.concatenate((np.zeros(1, np.int32), np.cumsum(width, dtype=np.int32)))[np.append(starts, len(points))]
     data = pa.py_buffer(whole.encode("utf-8", "surrogatepass"))
     pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(places), data]).dictionary_encode()
-    return pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
+    return pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy()
 
 
 def in_order(ids: list[bytes], index: np.ndarray, kind: type) -> tuple[np.ndarray, np.ndarray]:
