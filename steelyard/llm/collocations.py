@@ -1,11 +1,11 @@
 """Find phrases whose words occur together far more often than by chance.
 
 Texts are counted by fingerprints: prefix sums of a polynomial over the hashes of the
-words give the fingerprint of every run of words at once. Only fingerprints travel,
-each with its count, a check value and one place where its words stand. A phrase
-is frequent only if all its parts are, so words, pairs and longer runs are counted in
-three passes, each led by a bit table of what the pass before found. The words of
-frequent phrases are then read from the texts. Runs of different words under one
+words give the fingerprint of every run of words at once. Only fingerprints and
+counts travel. A phrase is frequent only if all its parts are, so words, pairs and
+longer runs are counted in three passes, each led by a bit table of what the pass
+before found. A last pass gives each frequent fingerprint a check value and one place,
+where its words are then read. Runs of different words under one
 fingerprint show by their check values and are counted again by their words.
 """
 
@@ -68,8 +68,8 @@ class RunCounter:
     """Counts the runs of words of several texts at once.
 
     ``table`` marks the fingerprints of frequent runs of ``known`` words; a longer run
-    counts only if all its parts of that size are marked. ``bits`` cuts the
-    fingerprints down.
+    counts only if all its parts of that size are marked. Without ``known`` words, a
+    run counts only if it is marked itself. ``bits`` cuts the fingerprints down.
     """
 
     def __init__(self, sizes: range, known: int = 0, table: np.ndarray | None = None, bits: int = 64):
@@ -100,6 +100,8 @@ class RunCounter:
             valid = piece[:len(first) - size + 1] == piece[size - 1:]
             for shift in range(size - self.known + 1 if self.known else 0):
                 valid = valid & whole[shift:shift + len(valid)]
+            if self.table is not None and not self.known:
+                valid = valid & marked(self.table, prints[size])
             at = np.flatnonzero(valid)
             if not len(at):
                 continue
@@ -127,8 +129,8 @@ def hash_text(text: str) -> int:
     return value
 
 
-def _counted(texts: DataFrame, counter: RunCounter) -> DataFrame:
-    """The runs of all texts: count, lowest and highest check value and the first place of each fingerprint."""
+def _runs(texts: DataFrame, counter: RunCounter) -> DataFrame:
+    """The distinct runs of some texts at a time."""
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
@@ -137,8 +139,20 @@ def _counted(texts: DataFrame, counter: RunCounter) -> DataFrame:
                 yield from counter.count(some, here.column("lang").to_pylist(), here.column("doc").to_pylist())
                 done += len(some)
 
-    return (texts.mapInArrow(runs, _RUNS).groupBy("lang", "size", "print")
-            .agg(F.sum("n").alias("n"), F.min("check").alias("low"), F.max("check").alias("high"), F.min("doc").alias("doc"), F.min_by("place", "doc").alias("place")))
+    return texts.mapInArrow(runs, _RUNS)
+
+
+def _counted(texts: DataFrame, counter: RunCounter) -> DataFrame:
+    """How often each fingerprint occurs in all texts."""
+    return _runs(texts, counter).groupBy("lang", "size", "print").agg(F.sum("n").alias("n"))
+
+
+def _placed(texts: DataFrame, prints: DataFrame, bits: int) -> DataFrame:
+    """Add the lowest and highest check value and the first place of each frequent fingerprint."""
+    counter = RunCounter(range(1, LONGEST + 1), table=bit_table(prints.select("print")), bits=bits)
+    places = _runs(texts, counter).groupBy("lang", "size", "print").agg(
+        F.min("check").alias("low"), F.max("check").alias("high"), F.min("doc").alias("doc"), F.min_by("place", "doc").alias("place"))
+    return prints.join(places, ["lang", "size", "print"])
 
 
 def bit_table(prints: DataFrame) -> np.ndarray:
@@ -221,7 +235,7 @@ def frequent_runs(documents: DataFrame, least_count: int = LEAST_COUNT, bits: in
     for known, sizes in ((1, range(2, 3)), (2, range(3, LONGEST + 1))):
         counter = RunCounter(sizes, known, bit_table(levels[-1].select("print")), bits)
         levels.append(materialize(_counted(texts, counter).filter(F.col("n") >= least_count)))
-    runs = levels[0].union(levels[1]).union(levels[2])
+    runs = materialize(_placed(texts, levels[0].union(levels[1]).union(levels[2]), bits))
     same = F.col("low") == F.col("high")
     phrases = _read_words(texts, runs.filter(same)).select("lang", "size", "phrase", "n")
     coinciding = runs.filter(~same)
