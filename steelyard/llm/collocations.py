@@ -129,30 +129,41 @@ def hash_text(text: str) -> int:
     return value
 
 
-def _runs(texts: DataFrame, counter: RunCounter) -> DataFrame:
-    """The distinct runs of some texts at a time."""
+def _runs(texts: DataFrame, counter: RunCounter, columns: str = _RUNS) -> DataFrame:
+    """The distinct runs of some texts at a time, with some of the columns of ``_RUNS``."""
+    names = [column.split()[0] for column in columns.split(", ")]
+
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for some in slices(batch.column("text")):
                 here = batch.slice(done, len(some))
-                yield from counter.count(some, here.column("lang").to_pylist(), here.column("doc").to_pylist())
+                for found in counter.count(some, here.column("lang").to_pylist(), here.column("doc").to_pylist()):
+                    yield found.select(names)
                 done += len(some)
 
-    return texts.mapInArrow(runs, _RUNS)
+    return texts.mapInArrow(runs, columns)
 
 
 def _counted(texts: DataFrame, counter: RunCounter) -> DataFrame:
-    """How often each fingerprint occurs in all texts."""
-    return _runs(texts, counter).groupBy("lang", "size", "print").agg(F.sum("n").alias("n"))
+    """How often each fingerprint occurs in all texts; it stands for the language and the size of a run, too."""
+    return _runs(texts, counter, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
+
+
+def _counted_words(texts: DataFrame, least_count: int, bits: int) -> DataFrame:
+    """How often each frequent word occurs, and a row without fingerprint for all rare words of a language."""
+    words = _runs(texts, RunCounter(range(1, 2), bits=bits), "lang string, print long, n long").groupBy("lang", "print").agg(F.sum("n").alias("n"))
+    return words.groupBy("lang", F.when(F.col("n") >= least_count, F.col("print")).alias("print")).agg(F.sum("n").alias("n"))
 
 
 def _placed(texts: DataFrame, prints: DataFrame, bits: int) -> DataFrame:
-    """Add the lowest and highest check value and the first place of each frequent fingerprint."""
+    """Add the lowest and highest check value, the language, the size and the first place of each frequent fingerprint."""
     counter = RunCounter(range(1, LONGEST + 1), table=bit_table(prints.select("print")), bits=bits)
     places = _runs(texts, counter).groupBy("lang", "size", "print").agg(
         F.min("check").alias("low"), F.max("check").alias("high"), F.min("doc").alias("doc"), F.min_by("place", "doc").alias("place"))
-    return prints.join(places, ["lang", "size", "print"])
+    first = F.min(F.struct("doc", "place", "lang", "size")).alias("first")
+    return (prints.join(places, "print").groupBy("print", "n").agg(F.min("low").alias("low"), F.max("high").alias("high"), first)
+            .select("print", "n", "low", "high", "first.*"))
 
 
 def bit_table(prints: DataFrame) -> np.ndarray:
@@ -201,7 +212,6 @@ def _counted_by_words(texts: DataFrame, mixed_runs: DataFrame, bits: int) -> Dat
     """Count the runs whose fingerprints stand for different words by the words themselves."""
     table = bit_table(mixed_runs.select("print"))
     counter = RunCounter(range(1, LONGEST + 1), bits=bits)
-    sizes = {row["size"] for row in mixed_runs.select("size").distinct().collect()}
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,14 +220,13 @@ def _counted_by_words(texts: DataFrame, mixed_runs: DataFrame, bits: int) -> Dat
                 for runs in counter.count([text], [lang], [0]):
                     # Every distinct run is listed once with its count, by fingerprint and check value.
                     size = runs.column("size")[0].as_py()
-                    hit = marked(table, runs.column("print").to_numpy().view(np.uint64)) if size in sizes else np.zeros(runs.num_rows, bool)
-                    chosen = runs.filter(pa.array(hit))
+                    chosen = runs.filter(pa.array(marked(table, runs.column("print").to_numpy().view(np.uint64))))
                     places = chosen.column("place").to_pylist()
                     yield pa.RecordBatch.from_pydict({"lang": chosen.column("lang"), "size": chosen.column("size"), "print": chosen.column("print"),
                                                       "n": chosen.column("n"), "phrase": pa.array([" ".join(words[i:i + size]) for i in places], pa.string())})
 
     return (texts.mapInArrow(spelled, "lang string, size int, print long, n long, phrase string")
-            .join(mixed_runs.select("lang", "size", "print"), ["lang", "size", "print"], "left_semi")
+            .join(mixed_runs.select("print"), "print", "left_semi")
             .groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")))
 
 
@@ -229,13 +238,14 @@ def frequent_runs(documents: DataFrame, least_count: int = LEAST_COUNT, bits: in
     """
     text = F.coalesce("text", F.lit(""))
     texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), text.alias("text"), F.xxhash64(text).alias("doc"))
-    words = materialize(_counted(texts, RunCounter(range(1, 2), bits=bits)))
+    words = materialize(_counted_words(texts, least_count, bits))
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    levels = [words.filter(F.col("n") >= least_count)]
+    levels = [words.filter("print is not null").select("print", "n")]
     for known, sizes in ((1, range(2, 3)), (2, range(3, LONGEST + 1))):
         counter = RunCounter(sizes, known, bit_table(levels[-1].select("print")), bits)
         levels.append(materialize(_counted(texts, counter).filter(F.col("n") >= least_count)))
-    runs = materialize(_placed(texts, levels[0].union(levels[1]).union(levels[2]), bits))
+    frequent = levels[0].union(levels[1]).union(levels[2]).groupBy("print").agg(F.sum("n").alias("n"))
+    runs = materialize(_placed(texts, frequent, bits))
     same = F.col("low") == F.col("high")
     phrases = _read_words(texts, runs.filter(same)).select("lang", "size", "phrase", "n")
     coinciding = runs.filter(~same)
