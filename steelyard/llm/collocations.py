@@ -59,9 +59,15 @@ def _prints(words: np.ndarray, sizes: range, language: np.ndarray) -> dict[int,
 
 
 def marked(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    """Which fingerprints have their bit set in a ``bit_table``."""
-    places = prints & np.uint64(len(table) * 64 - 1)
-    return (table[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1) == 1
+    """Which fingerprints have both their bits set in a ``bit_table``."""
+    def is_set(numbers: np.ndarray) -> np.ndarray:
+        places = numbers & np.uint64(len(table) * 64 - 1)
+        return (table[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1) == 1
+
+    found = is_set(prints)
+    some = np.flatnonzero(found)
+    found[some] = is_set(prints[some] >> np.uint64(32))
+    return found
 
 
 class RunCounter:
@@ -167,15 +173,17 @@ def _placed(texts: DataFrame, prints: DataFrame, bits: int) -> DataFrame:
 
 
 def bit_table(prints: DataFrame) -> np.ndarray:
-    """A table of bits, as 64-bit numbers, with a bit set for every fingerprint ``print``.
+    """A table of bits, as 64-bit numbers, with two bits set for every fingerprint ``print``.
 
-    It has about 32 bits for each fingerprint, and never more than 2 to the power
+    The places of the bits are the lower and the upper half of the fingerprint.
+    The table has about 32 bits for each one, and never more than 2 to the power
     ``MOST_BITS``. A table too small for its fingerprints lets more runs through to
     be counted, and loses none.
     """
     bits = min(MOST_BITS, max(16, (32 * prints.count()).bit_length()))
-    place = F.col("print").bitwiseAND(F.lit(2**bits - 1))
-    words = prints.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(print & 63 as int))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    half = prints.select(F.explode(F.array("print", F.shiftrightunsigned("print", 32))).alias("half"))
+    place = F.col("half").bitwiseAND(F.lit(2**bits - 1))
+    words = half.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(half & 63 as int))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
     found, table = words.toArrow(), np.zeros(2**(bits - 6), np.uint64)
     table[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
     return table
