@@ -15,7 +15,7 @@ by broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -34,19 +34,33 @@ def _month(c: str):
     return F.trunc(F.col(c), "MM")
 
 
-def monthly_movements(movements: DataFrame) -> DataFrame:
+def monthly_movements(movements: DataFrame, *more: Column) -> DataFrame:
     """Issued and received quantity per material and calendar month with movements.
 
     ``movements`` must hold one row per movement_id. The type is matched
-    exactly; a type absent in a month sums to 0.
+    exactly; a type absent in a month sums to 0. ``more`` aggregates may follow.
     """
     qty = F.col("quantity")
     kind = F.col("movement_type")
     return (movements
-            .select("material_id", _month("movement_date").alias("period_month"), kind, qty)
-            .groupBy("material_id", "period_month")
+            .groupBy("material_id", _month("movement_date").alias("period_month"))
             .agg(F.sum(F.when(kind == "ISSUANCE", qty).otherwise(_zero_qty())).alias("issued"),
-                 F.sum(F.when(kind == "RECEIPT", qty).otherwise(_zero_qty())).alias("received")))
+                 F.sum(F.when(kind == "RECEIPT", qty).otherwise(_zero_qty())).alias("received"), *more))
+
+
+def monthly_totals(movements: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """``monthly_movements`` with the highest movement_id counted, added to the totals of earlier rows.
+
+    Totals can be stored and continued: give the stored ones as ``before`` and
+    only ledger rows that they don't hold yet as ``movements``, whatever months
+    these are dated in. Balances are running sums of totals, so a backfilled
+    row moves every later balance of its material.
+    """
+    fresh = monthly_movements(movements, F.max("movement_id").alias("last_movement_id"))
+    parts = fresh if before is None else before.select(fresh.columns).unionByName(fresh)
+    return parts.groupBy("material_id", "period_month").agg(
+        F.sum("issued").cast("decimal(22,2)").alias("issued"), F.sum("received").cast("decimal(22,2)").alias("received"),
+        F.max("last_movement_id").alias("last_movement_id"))
 
 
 def month_range(movements: DataFrame):
@@ -150,13 +164,15 @@ def active_projects_by_month(projects: DataFrame, months: DataFrame) -> DataFram
 
 
 def monthly_demand(materials: DataFrame, movements: DataFrame, transactions: DataFrame,
-                   projects: DataFrame) -> DataFrame:
+                   projects: DataFrame, monthly: DataFrame | None = None) -> DataFrame:
     """The dense panel: demand, sales volume, balance, value and active projects.
 
     ``movements`` must hold one row per movement_id. Movements of materials
     missing from ``materials`` are ignored (the grid comes from materials).
+    With ``monthly`` totals at hand, the ledger isn't read.
     """
-    monthly = materialize(monthly_movements(movements))
+    if monthly is None:
+        monthly = materialize(monthly_movements(movements))
     inv = running_inventory(materials, movements, monthly)
     r = month_range(monthly)
     months = movements.sparkSession.range(1).select(

@@ -63,6 +63,34 @@ def refresh_monthly_demand(spark: SparkSession, tables: Tables, store: str, out:
     P.require_rows(tables.materials, "materials")
     P.require_rows(tables.stock_movements, "stock movements")
     panel = P.monthly_demand(tables.materials, tables.stock_movements, tables.transactions, tables.projects)
+    return _store_panel(spark, panel, store, out, audit_dir, as_of)
+
+
+def continue_monthly_demand(spark: SparkSession, tables: Tables, stores: dict[str, str], outs: dict[str, str], audit_dir: str,
+                            as_of: dt.datetime) -> DataFrame:
+    """Refresh the stored panel from the ledger rows posted since the last call; equals a full rebuild.
+
+    ``stores`` and ``outs`` name 'panel' and 'totals' (read and new snapshot
+    folders). The totals hold one row per material and month and the highest
+    movement_id counted; the filter on it reaches the scan, so older parts of
+    the ledger aren't read again. New rows may be dated in any month. They need
+    higher ids than all rows before, as stock posting gives them. After rows
+    were deleted or changed, start again from a totals folder that doesn't exist.
+    """
+    P.require_rows(tables.materials, "materials")
+    before = read_store(spark, stores["totals"], S.MONTHLY_TOTALS)
+    counted = None if before is None else before.agg(F.max("last_movement_id")).first()[0]
+    ledger = tables.stock_movements
+    fresh = ledger if counted is None else ledger.where(F.col("movement_id") > counted)
+    P.monthly_totals(fresh, before).write.mode("errorifexists").parquet(outs["totals"])
+    totals = spark.read.schema(S.MONTHLY_TOTALS).parquet(outs["totals"])
+    P.require_rows(totals, "stock movements")
+    panel = P.monthly_demand(tables.materials, ledger, tables.transactions, tables.projects, totals.drop("last_movement_id"))
+    return _store_panel(spark, panel, stores["panel"], outs["panel"], audit_dir, as_of)
+
+
+def _store_panel(spark: SparkSession, panel: DataFrame, store: str, out: str, audit_dir: str, as_of: dt.datetime) -> DataFrame:
+    """Write the stored panel with the rows of ``panel`` replaced or added, and append the audit row."""
     new = upsert(read_store(spark, store, S.MONTHLY_DEMAND), panel, ["material_id", "period_month"], "id")
     new.write.mode("errorifexists").parquet(out)
     snapshot = spark.read.schema(S.MONTHLY_DEMAND).parquet(out)

@@ -65,6 +65,10 @@ MONTHLY_DEMAND = _struct(
     ("transaction_volume", _L), ("inventory_balance", _dec(12, 2)),
     ("inventory_value", _dec(14, 2)), ("active_projects", _L))
 
+MONTHLY_TOTALS = _struct(
+    ("material_id", _L), ("period_month", _D), ("issued", _dec(22, 2)), ("received", _dec(22, 2)),
+    ("last_movement_id", _L))
+
 FORECAST_RESULTS = _struct(
     ("forecast_id", _L), ("material_id", _L), ("forecast_month", _D),
     ("predicted_demand", _dec(12, 2)), ("model_name", _S), ("generated_at", _NTZ))

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from steelyard.operators import changes as C
+from steelyard.operators import panel as P
 from steelyard.plans import jobs
 from steelyard.sources.tables import Tables
 
@@ -23,6 +24,28 @@ def test_panel_upsert_is_idempotent_and_keeps_ids(spark, root_tiny, scratch_dir)
     assert spark.read.parquet(d("audit")).where("action = 'AGGREGATE_MONTHLY_DEMAND'").count() == 2
 
 
+def test_panel_continued_from_new_rows_equals_a_rebuild(spark, root_tiny, scratch_dir):
+    t = Tables(spark, root_tiny)
+    d = lambda n: os.path.join(scratch_dir, n)
+    ledger = t.stock_movements
+    # Rows made up for the test: one before the first month, one in the middle, a large issue and a later month.
+    last = ledger.agg(F.max("movement_id")).first()[0]
+    day = ledger.agg(F.min("movement_date"), F.max("movement_date")).first()
+    posted = [(last + 1, 1, "ISSUANCE", 7, day[0] - dt.timedelta(40)), (last + 2, 2, "ISSUANCE", 900000, day[0] + dt.timedelta(70)),
+              (last + 3, 2, "RECEIPT", 5, day[1] + dt.timedelta(60)), (last + 4, 1, "RECEIPT", 3, day[0] + dt.timedelta(70))]
+    new = spark.createDataFrame([(*row, None, None) for row in posted], "a long, b long, c string, d int, e date, f long, g string").toDF(*ledger.columns)
+    new = new.withColumn("quantity", F.col("quantity").cast("decimal(12,2)"))
+    steps = [ledger.where(F.col("movement_id") <= last // 2), ledger, ledger.unionByName(new), ledger.unionByName(new)]
+    for i, rows in enumerate(steps):
+        place = lambda k: {"panel": d(f"panel{k}"), "totals": d(f"totals{k}")}
+        panel = jobs.continue_monthly_demand(spark, t.replace(stock_movements=rows), place(i), place(i + 1), d("audit"), AS_OF)
+        full = P.monthly_demand(t.materials, rows, t.transactions, t.projects)
+        months = full.select("period_month").distinct()
+        kept = panel.drop("id").join(months, "period_month", "left_semi").select(full.columns)
+        assert sorted(kept.collect()) == sorted(full.collect())
+    assert spark.read.parquet(d("panel3")).exceptAll(spark.read.parquet(d("panel4"))).isEmpty()
+
+
 def test_forecast_job_writes_stores(spark, root_small, scratch_dir):
     t = Tables(spark, root_small)
     d = lambda n: os.path.join(scratch_dir, n)
