@@ -569,7 +569,9 @@ def _stream_dirs(spark) -> tuple[str, str]:
 def stock_ledger_stream(spark, root):
     t = _t(spark, root)
     sink, ckpt = _stream_dirs(spark)
-    return LED.stock_ledger_stream(spark, _files(root, "api_requests"), t.users, t.materials, sink, ckpt)
+    first_id = t.stock_movements.agg(F.coalesce(F.max("movement_id"), F.lit(0)) + 1).first()[0]
+    return LED.stock_ledger_stream(spark, _files(root, "api_requests"), t.users, t.materials, sink, ckpt,
+                                   movements=f"{sink}-movements", first_id=first_id)
 
 
 def login_lockouts(spark, root):

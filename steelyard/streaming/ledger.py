@@ -9,6 +9,7 @@ request arriving after later ones were applied is marked 'late'. When the
 input ends, the batch fold decides the requests still held from the last
 emitted balances, and all requests of materials with late ones anew
 (``drain``), so the final table is that of the batch form in any order.
+``append_movements`` turns what the stream accepted into ledger rows.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ BEYOND_STOCK = 10**18
 EVENT_OUT = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("material_id", T.LongType()),
     T.StructField("outcome", T.StringType()), T.StructField("balance_cents", T.LongType()),
-    T.StructField("is_stock", T.BooleanType()), T.StructField("received_at", T.TimestampType())])
+    T.StructField("is_stock", T.BooleanType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("moved_cents", T.LongType())])
 
 STATE = T.StructType([
     T.StructField("balance", T.LongType()), T.StructField("last_ts", T.LongType()),
@@ -76,7 +78,7 @@ def _apply(key, pdfs, state):
         if new is not None and len(new):
             yield pd.DataFrame({"request_id": new["request_id"], "material_id": None,
                                 "outcome": new["pre"], "balance_cents": None, "is_stock": True,
-                                "received_at": new["received_at"]})
+                                "received_at": new["received_at"], "moved_cents": 0})
         return
     if state.exists:
         bal, last_ts, last_id, b_ts, b_id, b_kind, b_cents, b_pre, b_stock = state.get
@@ -99,7 +101,7 @@ def _apply(key, pdfs, state):
             row = (t, rid, int(new["kind"].iloc[i]), 0 if pd.isna(c) else int(c), new["pre"].iloc[i],
                    bool(new["is_stock"].iloc[i]))
             if (t, rid) <= (last_ts, last_id):
-                out.append((rid, "late", None, row[5], t))
+                out.append((rid, "late", None, row[5], t, 0))
                 continue
             b_ts.append(row[0]); b_id.append(row[1]); b_kind.append(row[2])
             b_cents.append(row[3]); b_pre.append(row[4]); b_stock.append(row[5])
@@ -110,7 +112,7 @@ def _apply(key, pdfs, state):
         if b_ts[i] > wm_us:
             keep.append(i)
             continue
-        kind, q = b_kind[i], b_cents[i]
+        kind, q, before = b_kind[i], b_cents[i], bal
         if kind == 1:
             bal += q
             outcome = "accepted"
@@ -123,18 +125,19 @@ def _apply(key, pdfs, state):
         else:
             outcome = b_pre[i]
         last_ts, last_id = b_ts[i], b_id[i]
-        out.append((b_id[i], outcome, bal, b_stock[i], b_ts[i]))
+        out.append((b_id[i], outcome, bal, b_stock[i], b_ts[i], bal - before))
     pick = lambda xs: [xs[i] for i in keep]
     state.update((bal, last_ts, last_id, pick(b_ts), pick(b_id), pick(b_kind), pick(b_cents),
                   pick(b_pre), pick(b_stock)))
     if keep:
         state.setTimeoutTimestamp(min(b_ts[i] for i in keep) // 1000 + 1)
     if out:
-        rids, outc, bals, stk, tss = zip(*out)
+        rids, outc, bals, stk, tss, moved = zip(*out)
         yield pd.DataFrame({"request_id": np.array(rids, dtype=np.int64), "material_id": k,
                             "outcome": list(outc), "balance_cents": pd.array(bals, dtype="Int64"),
                             "is_stock": list(stk),
-                            "received_at": pd.to_datetime(np.array(tss, dtype=np.int64), unit="us", utc=True)})
+                            "received_at": pd.to_datetime(np.array(tss, dtype=np.int64), unit="us", utc=True),
+                            "moved_cents": np.array(moved, dtype=np.int64)})
 
 
 def ledger_stream(events: DataFrame, lateness: str) -> DataFrame:
@@ -144,6 +147,24 @@ def ledger_stream(events: DataFrame, lateness: str) -> DataFrame:
             .applyInPandasWithState(_apply, EVENT_OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout))
 
 
+def append_movements(spark: SparkSession, sink: str, movements: str, checkpoint: str, first_id: int) -> None:
+    """Append a ledger row to ``movements`` for each request or sale in ``sink`` that moved stock.
+
+    A second file stream follows the committed files of the first, so a restart
+    neither loses nor repeats a row. The id of a row is ``first_id`` plus that of its
+    request: keep ``first_id`` for the life of the stream, above all other ids of the
+    ledger. Requests that the stream still holds follow once it has decided them.
+    Late ones are only decided in the final table, so they get no row here.
+    """
+    moved = spark.readStream.schema(EVENT_OUT).parquet(sink).where("moved_cents != 0")
+    rows = moved.select(
+        (F.lit(first_id) + F.col("request_id")).cast("long").alias("movement_id"), "material_id",
+        F.when(F.col("moved_cents") > 0, "RECEIPT").otherwise("ISSUANCE").alias("movement_type"),
+        (F.abs("moved_cents") / 100).cast("decimal(12,2)").alias("quantity"), F.to_date("received_at").alias("movement_date"),
+        F.lit(None).cast("long").alias("project_id"), F.concat(F.lit("Request "), F.col("request_id")).alias("remarks"))
+    run_available(rows.writeStream.format("parquet").option("path", movements).outputMode("append"), checkpoint)
+
+
 def _final(decided: DataFrame) -> DataFrame:
     """One row per request: a decided outcome wins over 'late' repeats."""
     rank = F.when(F.col("outcome") == "late", F.lit(1)).otherwise(F.lit(0))
@@ -185,15 +206,18 @@ def drain(decided: DataFrame, all_events: DataFrame, materials: DataFrame) -> Da
 
 def stock_ledger_stream(spark: SparkSession, source: str, users: DataFrame, materials: DataFrame,
                         sink: str, checkpoint: str, lateness: str = LATENESS["api_requests"],
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, movements: str | None = None, first_id: int = 0) -> DataFrame:
     """Run the ledger stream over everything available, then return the final table.
 
+    With a folder for ``movements``, accepted ones are appended there (see ``append_movements``).
     Columns: request_id, material_id, outcome, balance_after, status (from
     the balance after the request and the material's reorder level).
     """
     events = ledger_events(stream_table(spark, source, "api_requests", max_files), users, materials)
     run_available(ledger_stream(events, lateness).writeStream.format("parquet")
                   .option("path", sink).outputMode("append"), checkpoint)
+    if movements:
+        append_movements(spark, sink, movements, f"{checkpoint.rstrip('/')}-movements", first_id)
     decided = spark.read.schema(EVENT_OUT).parquet(sink)
     static = spark.read.schema(stream_table(spark, source, "api_requests").schema).parquet(source).distinct()
     final = drain(decided, ledger_events(static, users, materials), materials)

@@ -49,6 +49,26 @@ def test_ledger_stream_equals_batch_posting(spark, root_small, scratch_dir):
     _same(out, PO.ledger_status(stock, t.materials))
 
 
+def test_accepted_movements_are_appended_once(spark, root_small, scratch_dir):
+    t = Tables(spark, root_small)
+    src, sink, ckpt, moves = (os.path.join(scratch_dir, d) for d in ("src", "sink", "ckpt", "moves"))
+    run = lambda: ledger.stock_ledger_stream(spark, src, t.users, t.materials, sink, ckpt, max_files=1, movements=moves, first_id=10**6)
+    _split(spark, root_small, "api_requests", "request_id", 4, src, only=range(2))
+    run()
+    first = spark.read.parquet(moves).count()
+    _split(spark, root_small, "api_requests", "request_id", 4, src, only=range(2, 4))
+    run()
+    run()
+    found = spark.read.parquet(moves)
+    decided = spark.read.parquet(sink).where("outcome = 'accepted'")
+    assert 0 < first < found.count() == decided.count() == found.select("movement_id").distinct().count()
+    # Opening stock and all rows of a material give its last balance in the stream.
+    signed = F.when(F.col("movement_type") == "RECEIPT", F.col("quantity")).otherwise(-F.col("quantity"))
+    sums = found.groupBy("material_id").agg(F.sum(signed).alias("moved")).join(t.materials, "material_id")
+    last = decided.groupBy("material_id").agg(F.max_by("balance_cents", F.struct("received_at", "request_id")).alias("cents"))
+    assert sums.join(last, "material_id").where((F.col("current_stock") + F.col("moved")) * 100 != F.col("cents")).isEmpty()
+
+
 def test_window_streams_equal_batch(spark, root_small, scratch_dir):
     t = Tables(spark, root_small)
     src = os.path.join(scratch_dir, "src")
