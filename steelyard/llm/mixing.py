@@ -9,6 +9,8 @@ from steelyard.session import materialize
 
 BLOCK_WORDS = 256
 SHARD_SLOTS = 1024
+#: Shards whose counts are summed together before the slots are numbered.
+SHARD_GROUP = 1024
 MOST_REPEATS = 3
 #: Parts in which the documents of one source are laid out, so that no task
 #: orders a whole source.
@@ -68,7 +70,11 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
     than two slots a shard. A source numbers its slots over all shards; slot j
     takes block ``(a * j + b) mod blocks``, a permutation with its own a and b
     for each pass over the source. Slots beyond ``most`` passes stay empty.
+
+    The first slot of a shard is a sum over groups of shards and then one within
+    its group, and shards are dealt over all tasks before their slots are listed.
     """
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = F.ceil(F.col("source_size") / block_words)
     drawn = (targets.filter("target > 0").withColumn("blocks", blocks)
              .withColumn("_slots", F.col("target") * F.col("blocks") / F.col("source_size")))
@@ -85,11 +91,19 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
         return F.floor(at) + F.when(draw < at - F.floor(at), 1).otherwise(0)
 
     shards = F.greatest(F.ceil(F.col("_total") / shard_slots), F.lit(1))
-    counts = (drawn.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), shards - 1)))
+    first = F.col("_group") * SHARD_GROUP
+    counts = (drawn.withColumn("_shards", shards)
+              .withColumn("_group", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_shards") - 1) / SHARD_GROUP))))
+              .repartition(tasks, "source", "_group")
+              .withColumn("shard", F.explode(F.sequence(first, F.least(first + SHARD_GROUP, F.col("_shards")) - 1)))
               .withColumn("_size", F.least(F.lit(shard_slots), F.greatest(F.col("_total"), F.lit(1)) - F.col("shard") * shard_slots))
               .withColumn("_count", below("_high") - below("_low")))
-    earlier = W.partitionBy("source").orderBy("shard").rowsBetween(W.unboundedPreceding, -1)
-    slots = (counts.withColumn("_from", F.coalesce(F.sum("_count").over(earlier), F.lit(0))).filter("_count > 0")
+    ahead = lambda over, by, count: F.coalesce(F.sum(count).over(W.partitionBy(*over).orderBy(by).rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    groups = counts.groupBy(F.col("source").alias("_source"), F.col("_group").alias("_at")).agg(F.sum("_count").alias("_sum"))
+    groups = groups.select("_source", "_at", ahead(["_source"], "_at", "_sum").alias("_ahead"))
+    slots = (counts.withColumn("_from", ahead(["source", "_group"], "shard", "_count")).filter("_count > 0")
+             .join(groups, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_group") == F.col("_at")))
+             .withColumn("_from", F.col("_from") + F.col("_ahead")).repartition(tasks, "source", "shard")
              .select("shard", "source", "blocks",
                      F.explode(F.sequence(F.col("_from"), F.col("_from") + F.col("_count") - 1)).alias("_slot"))
              .filter(F.col("_slot") < F.col("blocks") * most)
