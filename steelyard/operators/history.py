@@ -108,7 +108,8 @@ def sales_stock_check(transactions: DataFrame, movements: DataFrame, materials:
 
     A sale of catalogued material and an issue posted for a sale belong
     together if material, day and quantity agree. Among equal ones, they pair
-    up in the order of their ids.
+    up in the order of their ids. Movements may hold repeated rows; they are
+    removed among the issues for sales only.
     """
     names = materials.groupBy("material_name").agg(F.min("material_id").alias("material_id"))
     value = ["material_id", "day", "quantity"]
@@ -116,7 +117,8 @@ def sales_stock_check(transactions: DataFrame, movements: DataFrame, materials:
     sales = (transactions.where(F.col("quantity") > 0).join(names, "material_name")
              .select("transaction_id", "material_id", F.col("txn_date").alias("day"), "quantity").select("*", nth("transaction_id")))
     issues = (movements.where((F.col("movement_type") == "ISSUANCE") & (F.col("remarks") == "Sold via transaction"))
-              .select("movement_id", "material_id", F.col("movement_date").alias("day"), "quantity").select("*", nth("movement_id")))
+              .select("movement_id", "material_id", F.col("movement_date").alias("day"), "quantity")
+              .dropDuplicates(["movement_id"]).select("*", nth("movement_id")))
     return sales.join(issues, [*value, "nth"], "full").select("transaction_id", "movement_id", *value)
 
 

@@ -2,7 +2,7 @@
 
 import os
 
-from steelyard.operators import consolidation
+from steelyard.operators import consolidation, history
 from steelyard.plans import jobs
 from steelyard.sources.tables import Tables
 
@@ -26,3 +26,12 @@ def test_written_tables(spark, root_tiny, scratch_dir):
     assert left.count() == rows.where("customer_id = master_id").count()
     assert consolidation.customer_masters(left).where("customer_id != master_id").isEmpty()
     assert spark.read.parquet(outs["projects"]).count() == t.projects.count()
+
+
+def test_sales_stock_check_takes_repeated_movements_once(spark):
+    materials = spark.createDataFrame([(1, "Pipe")], "material_id long, material_name string")
+    sales = spark.sql("select 10L as transaction_id, 'Pipe' as material_name, date'2025-03-01' as txn_date, 2.00 as quantity")
+    issue = spark.sql("""select 20L as movement_id, 1L as material_id, date'2025-03-01' as movement_date, 2.00 as quantity,
+                         'ISSUANCE' as movement_type, 'Sold via transaction' as remarks""")
+    rows = history.sales_stock_check(sales, issue.union(issue), materials).collect()
+    assert [(r.transaction_id, r.movement_id) for r in rows] == [(10, 20)]
