@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ..functions import stock_status
 
-# Movements of one material and day are ordered in blocks of 2**16 consecutive
-# ids, so no task has to order more rows of one material than that.
-_BLOCK_BITS = 16
+# Movements of one material and day are ordered in blocks of 2**20 consecutive
+# ids, so no task has to order more rows of one material than that. Smaller
+# blocks would leave a busy material with about as many blocks as rows.
+_BLOCK_BITS = 20
 
 
 def _signed() -> Column:
@@ -31,24 +32,37 @@ def _issued() -> Column:
 def material_history(materials: DataFrame, movements: DataFrame) -> DataFrame:
     """The ledger rows behind each material and month, with their position and the balance after them.
 
-    ``movements`` must hold one row per movement_id. Rows are ordered by
-    date and id. The balance runs on over the months and is not floored, so
-    a month's last balance floored at 0 is the panel's balance.
+    ``movements`` may hold repeated rows; rows equal in movement_id are copies.
+    Rows are ordered by date and id. The balance runs on over the months and
+    is not floored, so a month's last balance floored at 0 is the panel's balance.
+
+    Copies lie in the same block, next to each other, so the order that the
+    running totals need removes them too. Materials are looked up by block
+    totals, which are few for a busy material. Ledger rows shuffle as few bytes
+    but are far larger when sorted, so they are dealt over all shuffle partitions
+    rather than over as few as their bytes suggest.
     """
-    rows = (movements.join(materials.select("material_id"), "material_id", "left_semi")
-            .select("*", F.trunc("movement_date", "MM").alias("period_month"),
-                    F.shiftright("movement_id", _BLOCK_BITS).alias("_block"), _signed().alias("_net")))
+    tasks = int(movements.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block = ["material_id", "movement_date", "_block"]
-    sums = rows.groupBy(*block, "period_month").agg(F.sum("_net").alias("_sum"), F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.orderBy("movement_date", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(
+    month = F.trunc("movement_date", "MM").alias("period_month")
+    by_id = Window.partitionBy(*block).orderBy("movement_id")
+    so_far = by_id.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = (movements.select("*", F.shiftright("movement_id", _BLOCK_BITS).alias("_block"), _signed().alias("_net"))
+            .repartition(tasks, *block).withColumn("_previous", F.lag("movement_id").over(by_id))
+            .where(F.col("_previous").isNull() | (F.col("_previous") != F.col("movement_id")))
+            .select("*", F.sum("_net").over(so_far).alias("_own"), F.count(F.lit(1)).over(so_far).alias("_nth")))
+    totals = (rows.withColumn("_last", F.lead("movement_id").over(by_id).isNull()).where("_last")
+              .select(*block, month, "_own", "_nth").repartition(tasks, "material_id")
+              .join(materials.select("material_id").distinct(), "material_id"))
+    before = lambda keys, order: Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_all = before(["material_id"], ["period_month", "movement_date", "_block"])
+    in_month = before(["material_id", "period_month"], ["movement_date", "_block"])
+    offsets = totals.select(
         *block,
-        F.coalesce(F.sum("_sum").over(earlier.partitionBy("material_id")), F.lit(0)).alias("_balance"),
-        F.coalesce(F.sum("_rows").over(earlier.partitionBy("material_id", "period_month")), F.lit(0)).alias("_position"))
-    own = Window.partitionBy(*block).orderBy("movement_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = rows.select("*", F.sum("_net").over(own).alias("_own"), F.count(F.lit(1)).over(own).alias("_nth"))
-    return placed.join(offsets, block).select(
-        "material_id", "period_month", (F.col("_position") + F.col("_nth")).cast("long").alias("position"),
+        F.coalesce(F.sum("_own").over(in_all), F.lit(0)).alias("_balance"),
+        F.coalesce(F.sum("_nth").over(in_month), F.lit(0)).alias("_position"))
+    return rows.join(offsets, block).select(
+        "material_id", month, (F.col("_position") + F.col("_nth")).cast("long").alias("position"),
         "movement_id", "movement_date", "movement_type", "quantity", "project_id", "remarks",
         (F.col("_balance") + F.col("_own")).cast("decimal(22,2)").alias("balance"))
 

@@ -86,7 +86,7 @@ def project_material_usage(spark, root):
 
 def material_history(spark, root):
     t = _t(spark, root)
-    return history.material_history(t.materials, t.stock_movements)
+    return history.material_history(t.materials, t.stored("stock_movements"))
 
 
 def stock_status_history(spark, root):

@@ -35,3 +35,16 @@ def test_sales_stock_check_takes_repeated_movements_once(spark):
                          'ISSUANCE' as movement_type, 'Sold via transaction' as remarks""")
     rows = history.sales_stock_check(sales, issue.union(issue), materials).collect()
     assert [(r.transaction_id, r.movement_id) for r in rows] == [(10, 20)]
+
+
+def test_material_history_takes_repeated_movements_once(spark):
+    materials = spark.createDataFrame([(1,)], "material_id long")
+    far = 1 << 40  # lies in another block of ids than the small ones
+    ledger = spark.createDataFrame(
+        [(2, 1, "ISSUANCE", 3, "2025-03-01"), (1, 1, "RECEIPT", 5, "2025-03-01"), (far, 1, "ISSUANCE", 4, "2025-03-01"),
+         (3, 1, "RECEIPT", 9, "2025-04-02"), (4, 2, "RECEIPT", 7, "2025-03-01")],
+        "movement_id long, material_id long, movement_type string, quantity int, day string").selectExpr(
+        "movement_id", "material_id", "movement_type", "cast(quantity as decimal(12,2)) as quantity",
+        "to_date(day) as movement_date", "1L as project_id", "'' as remarks")
+    rows = history.material_history(materials, ledger.union(ledger).union(ledger)).orderBy("movement_date", "movement_id").collect()
+    assert [(r.movement_id, r.position, int(r.balance)) for r in rows] == [(1, 1, 5), (2, 2, 2), (far, 3, -2), (3, 1, 7)]
