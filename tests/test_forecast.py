@@ -159,6 +159,19 @@ def test_what_if_shifts_by_slope_times_change(spark, root_small):
     np.testing.assert_allclose(two.reorder_qty, two.predicted_demand, atol=1e-9)
 
 
+def test_what_if_looks_up_name_effects_before_pairing(spark):
+    effects = spark.createDataFrame([("Plate", 10.0)], "level string, effect double")
+    model = fc.DemandModel({f: 0.0 for f in fc.FEATURES} | {"prev_demand": 2.0}, 1.0, effects, 1)
+    rows = spark.createDataFrame([(1, "Plate"), (2, "Unseen")], "material_id long, material_name string").selectExpr(
+        "*", *[f"3D as {f}" for f in fc.FEATURES])
+    scenarios = spark.range(7, 9).selectExpr("id as request_id", "if(id = 7, 5D, null) as prev_demand",
+                                             *[f"cast(null as double) as {f}" for f in fc.FEATURES[1:]], "true as ok")
+    out = fc.what_if_forecast(model, rows, scenarios)
+    assert sorted(map(tuple, out.collect())) == [(7, 1, 20.0, 17.0), (7, 2, 11.0, 8.0), (8, 1, 16.0, 13.0), (8, 2, 7.0, 4.0)]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Cross") < plan.index("Join LeftOuter")
+
+
 def test_reorder_alert_picks_largest_gap_lowest_id(spark):
     f = spark.createDataFrame([(1, 40.0), (2, 80.0), (3, 80.0)], "material_id long, predicted_demand double")
     m = spark.createDataFrame([(1, "Plate", "pcs", 10.0), (2, "Bar", "kg", 40.0), (3, "Tube", "pcs", 40.0)],
